@@ -93,10 +93,13 @@ LEXICON_ENTRIES = _with(_LEXICON) + "SELECT word, polarity FROM lexicon"
 LEXICON_HITS = _with(_LEXICON) + f"""SELECT t.tweet_id, t.captured_at, t.pos, t.word, lexicon.polarity
 FROM ({TOKENS}) t JOIN lexicon USING (word)"""
 
+_LABELLED_TOKENS = f"""SELECT tweet_id, captured_at, CAST(pos - 1 AS INTEGER) AS pos, word, emo FROM (
+  SELECT tweet_id, captured_at, {_EMOTICON} AS emo, unnest(string_split(text, ' ')) AS word,
+         generate_subscripts(string_split(text, ' '), 1) AS pos
+  FROM tweets_raw WHERE text IS NOT NULL) WHERE word <> ''"""
+
 TRAINING_HITS = _with(_LEXICON) + f"""SELECT t.tweet_id, t.captured_at, t.pos, t.word, lexicon.polarity
-FROM ({TOKENS}) t JOIN lexicon USING (word)
-JOIN ({EMOTICON_LABELS}) e ON e.tweet_id = t.tweet_id AND e.captured_at = t.captured_at
-WHERE e.emoticon_label = lexicon.polarity"""
+FROM ({_LABELLED_TOKENS}) t JOIN lexicon ON lexicon.word = t.word AND lexicon.polarity = t.emo"""
 
 LEXICON_SCORES = _with(*_BASE) + "SELECT tweet_id, captured_at, pos_hits, neg_hits, score FROM scored"
 
@@ -155,9 +158,8 @@ CLASS_PRIORS = f"""SELECT count_if(l = 'positive') AS n_pos, count_if(l = 'negat
 FROM (SELECT {_EMOTICON} AS l FROM tweets_raw)"""
 
 LEARNED_FREQUENCIES = _with(_LEXICON) + f"""SELECT t.word, count(*) AS freq
-FROM ({TOKENS}) t JOIN lexicon USING (word)
-JOIN ({EMOTICON_LABELS}) e ON e.tweet_id = t.tweet_id AND e.captured_at = t.captured_at
-WHERE e.emoticon_label = lexicon.polarity GROUP BY t.word"""
+FROM ({_LABELLED_TOKENS}) t JOIN lexicon ON lexicon.word = t.word AND lexicon.polarity = t.emo
+GROUP BY t.word"""
 
 SENTIMENT_BY_REGION = _with(*_BASE) + "SELECT region, label, count(*) AS n FROM scored GROUP BY 1, 2"
 
