@@ -16,7 +16,7 @@ from moodlens.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodlens.functions.text import emoticon_label as emoticon_label_col
 from moodlens.functions.text import utc_date
 from moodlens.operators.counts import label_columns
-from moodlens.operators.scoring import classify_lexicon, hit_words, sign_labels
+from moodlens.operators.scoring import classify_lexicon, hit_words, own_polarity_hits, with_hits
 from moodlens.operators.tokens import tokenize
 from moodlens.sources.lexicon import Lexicon
 
@@ -87,10 +87,10 @@ def keyword_hits(tweets: DataFrame, lexicon: Lexicon, group_cols: Sequence[str]
     their negative-entry tokens; neutral rows yield nothing.
     """
     if lexicon.inline:
-        labelled = sign_labels(tweets, lexicon, text_col).where(F.col("label") != F.lit(NEUTRAL))
-        words = F.when(F.col("label") == POSITIVE, hit_words(lexicon, POSITIVE, text_col)) \
-            .otherwise(hit_words(lexicon, NEGATIVE, text_col))
-        return labelled.select(*group_cols, "label", F.explode(words).alias("word"))
+        # Neutral rows explode to nothing; a filter on the label here would be
+        # pushed below the projection and compute the hits twice.
+        labelled = with_hits(tweets, lexicon, text_col)
+        return labelled.select(*group_cols, "label", F.explode(own_polarity_hits("label")).alias("word"))
     labelled = classify_lexicon(tweets, lexicon, text_col).where(F.col("label") != F.lit(NEUTRAL))
     return (tokenize(labelled, [*group_cols, "label"], text_col)
             .join(lexicon.entries.withColumnRenamed("polarity", "label"), ["word", "label"])

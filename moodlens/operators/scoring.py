@@ -67,8 +67,7 @@ def prepare_model(model: BayesModel, lexicon: Lexicon,
     """
     if not lexicon.inline:
         return None
-    words = lexicon.entries.select("word").distinct()
-    relevant = (model.freq.select("word", "freq").join(F.broadcast(words), "word", "left_semi")
+    relevant = (model.freq.select("word", "freq").where(F.expr(lexicon.any_member_sql("word")))
                 .withColumn("_hash", F.xxhash64("word")))
     rows = relevant.limit(max_inline + 1).collect()
     if len(rows) > max_inline:
@@ -88,11 +87,12 @@ def hits_sql(lexicon: Lexicon, text_col: str = "text", inline: InlineModel | Non
 
     Each element is (w, p, n): the token and whether it is a positive and a
     negative entry; with a model, also f, the token's trained frequency or
-    NULL. Every word list appears once in the plan.
+    NULL. Every token is tested once against both lists together; only the
+    hits are then tested per list and looked up in the model.
     """
-    flagged = (f"filter(transform({_tokens_sql(text_col)}, t -> named_struct('w', t, "
-               f"'p', {lexicon.member_sql('t', POSITIVE)}, 'n', {lexicon.member_sql('t', NEGATIVE)})), "
-               f"x -> x.p OR x.n)")
+    hits = f"filter({_tokens_sql(text_col)}, t -> {lexicon.any_member_sql('t')})"
+    flagged = (f"transform({hits}, t -> named_struct('w', t, "
+               f"'p', {lexicon.member_sql('t', POSITIVE)}, 'n', {lexicon.member_sql('t', NEGATIVE)}))")
     if inline is None:
         return flagged
     lookup = lookup_sql("h.w", inline.rows, inline.n_buckets, raw=raw_literals(lexicon.spark))
@@ -120,6 +120,19 @@ def _log_score(hits: str, model: BayesModel, polarity: str) -> Column:
     return F.expr(f"{prior} + {factors}")
 
 
+def own_polarity_hits(label: str, hits: str = "_hits") -> Column:
+    """Hit words whose list matches the label: positive entries of positive rows, and so on."""
+    return F.expr(f"transform(filter({hits}, x -> CASE {label} WHEN 'positive' THEN x.p "
+                  f"WHEN 'negative' THEN x.n ELSE false END), x -> x.w)")
+
+
+def with_hits(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """Adds the hit array ``_hits``, the score and the sign-rule label."""
+    out = tweets.withColumn("_hits", F.expr(hits_sql(lexicon, text_col)))
+    out = out.withColumn("score", _count_hits("_hits", "p") - _count_hits("_hits", "n"))
+    return out.withColumn("label", sign_label("score"))
+
+
 def inline_scores(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text",
                   inline: InlineModel | None = None, prefix: str = "") -> DataFrame:
     """Adds pos_hits, neg_hits and, with a model, log_pos and log_neg.
