@@ -272,3 +272,24 @@ def agreement_labels_by_model(tweets: DataFrame, lexicon: Lexicon, models: dict[
         labels.append(F.struct(F.lit(model_id).cast("bigint").alias("model_id"),
                                agreement_label(sign_label("score"), bayes_ok).alias("label")))
     return out.select(F.explode(F.array(*labels)).alias("m")).select("m.*")
+
+
+RULES = ("lexicon", "hybrid", "agreement")
+
+
+def classify(tweets: DataFrame, lexicon: Lexicon, rule: str = "lexicon", model: BayesModel | None = None,
+             text_col: str = "text") -> DataFrame:
+    """Adds ``label`` under one of the three rules: 'lexicon', 'hybrid' or 'agreement'.
+
+    The hybrid rule gives the same labels as the lexicon rule and also adds
+    its Bayes columns; the other two need a model.
+    """
+    if rule == "lexicon":
+        return classify_lexicon(tweets, lexicon, text_col)
+    if model is None:
+        raise ValueError(f"the {rule} rule needs a model")
+    if rule == "hybrid":
+        return classify_hybrid(tweets, lexicon, model, text_col)
+    if rule == "agreement":
+        return classify_agreement(tweets, lexicon, model, text_col)
+    raise ValueError(f"unknown rule {rule!r}; expected one of {', '.join(RULES)}")

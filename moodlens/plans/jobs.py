@@ -86,7 +86,11 @@ def attach_word_freq(spark: SparkSession, folder: str, model_id: int = DEFAULT_M
     """Every lexicon hit with the stored model's trained frequency (or NULL)."""
     wh = Warehouse(spark, folder)
     model, inline = wh.inline_model(model_id)
-    return attach_freq(hits_of(wh.tweets, wh.lexicon, KEYS), model.freq, broadcast_freq=inline is not None)
+    freq = model.freq
+    if inline is not None:
+        # Only list words can meet a hit; this reduced table passed the size check.
+        freq = freq.where(F.expr(wh.lexicon.any_member_sql("word")))
+    return attach_freq(hits_of(wh.tweets, wh.lexicon, KEYS), freq, broadcast_freq=inline is not None)
 
 
 def bayes_scores(spark: SparkSession, folder: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
