@@ -78,8 +78,20 @@ def prepare_model(model: BayesModel, lexicon: Lexicon,
 # ---------------------------------------------------------------- expressions
 
 
-def _tokens_sql(text_col: str) -> str:
-    return f"filter(split(coalesce(`{text_col}`, ''), ' ', -1), t -> t != '')"
+def _pieces_sql(text_col: str) -> str:
+    """All space-separated pieces, empty ones included: lists hold no empty entry."""
+    return f"split(coalesce(`{text_col}`, ''), ' ', -1)"
+
+
+def score_sql(lexicon: Lexicon, text_col: str = "text") -> str:
+    """SQL for the lexicon score alone, in one pass over the pieces.
+
+    Each piece is tested once against both lists together; only hits are
+    then tested per list.
+    """
+    return (f"aggregate(filter({_pieces_sql(text_col)}, t -> {lexicon.any_member_sql('t')}), CAST(0 AS BIGINT), "
+            f"(acc, t) -> acc + IF({lexicon.member_sql('t', POSITIVE)}, 1L, 0L) "
+            f"- IF({lexicon.member_sql('t', NEGATIVE)}, 1L, 0L))")
 
 
 def hits_sql(lexicon: Lexicon, text_col: str = "text", inline: InlineModel | None = None) -> str:
@@ -90,7 +102,7 @@ def hits_sql(lexicon: Lexicon, text_col: str = "text", inline: InlineModel | Non
     NULL. Every token is tested once against both lists together; only the
     hits are then tested per list and looked up in the model.
     """
-    hits = f"filter({_tokens_sql(text_col)}, t -> {lexicon.any_member_sql('t')})"
+    hits = f"filter({_pieces_sql(text_col)}, t -> {lexicon.any_member_sql('t')})"
     flagged = (f"transform({hits}, t -> named_struct('w', t, "
                f"'p', {lexicon.member_sql('t', POSITIVE)}, 'n', {lexicon.member_sql('t', NEGATIVE)}))")
     if inline is None:
@@ -101,7 +113,7 @@ def hits_sql(lexicon: Lexicon, text_col: str = "text", inline: InlineModel | Non
 
 def hit_words(lexicon: Lexicon, polarity: str, text_col: str = "text") -> Column:
     """The tokens equal to entries of one list, in order, as an array."""
-    return F.expr(f"filter({_tokens_sql(text_col)}, t -> {lexicon.member_sql('t', polarity)})")
+    return F.expr(f"filter({_pieces_sql(text_col)}, t -> {lexicon.member_sql('t', polarity)})")
 
 
 def _count_hits(hits: str, flag: str) -> Column:
@@ -218,8 +230,10 @@ def classify_lexicon(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text"
 
 
 def sign_labels(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
-    """Adds only the sign-rule label (the score columns are pruned away)."""
-    return classify_lexicon(tweets, lexicon, text_col).drop("pos_hits", "neg_hits", "score")
+    """Adds only the sign-rule label, from a single pass over each tweet's pieces."""
+    if not lexicon.inline:
+        return classify_lexicon(tweets, lexicon, text_col).drop("pos_hits", "neg_hits", "score")
+    return tweets.withColumn("label", sign_label(F.expr(score_sql(lexicon, text_col))))
 
 
 def classify_hybrid(tweets: DataFrame, lexicon: Lexicon, model: BayesModel, text_col: str = "text",

@@ -43,9 +43,9 @@ freq AS (
 _UTC_DAY = "CAST(timezone('UTC', {col}) AS DATE)"
 
 
-def _bayes(model_filter: str) -> str:
+def _bayes(model_filter: str, runs_source: str = "model_runs") -> str:
     """CTEs ``runs`` and ``bayes`` (rid, model_id, log_pos, log_neg) for the chosen models."""
-    return f"""runs AS (SELECT model_id, n_pos, n_neg, n_total FROM model_runs WHERE {model_filter}),
+    return f"""runs AS (SELECT model_id, n_pos, n_neg, n_total FROM {runs_source} WHERE {model_filter}),
 bhits AS (
   SELECT toks.rid, runs.model_id, lexicon.polarity, freq.freq
   FROM toks JOIN lexicon USING (word) CROSS JOIN runs
@@ -243,3 +243,27 @@ LATE_CUTOFF_DAILY_COUNTS = _with(*_BASE) + f"""SELECT {_UTC_DAY.format(col='crea
 FROM scored
 WHERE timezone('UTC', captured_at) <= CAST({_UTC_DAY.format(col='created_at')} AS TIMESTAMP) + INTERVAL 2 DAY
 GROUP BY 1, 2"""
+
+
+def trained_hybrid(corpus: str) -> str:
+    """Hybrid labels of every stored tweet under a model learned from ``corpus``.
+
+    ``corpus`` is a query returning one ``text`` column: the training tweets.
+    """
+    learned = f"""corpus AS ({corpus}),
+corpus_labels AS (SELECT text, {_EMOTICON} AS emo FROM corpus),
+learned_runs AS (
+  SELECT 0 AS model_id, count_if(emo = 'positive') AS n_pos, count_if(emo = 'negative') AS n_neg,
+         count(*) AS n_total FROM corpus_labels),
+corpus_tokens AS (SELECT emo, unnest(string_split(coalesce(text, ''), ' ')) AS word FROM corpus_labels),
+freq AS (
+  SELECT 0 AS model_id, t.word, count(*) AS freq
+  FROM corpus_tokens t JOIN lexicon ON lexicon.word = t.word AND lexicon.polarity = t.emo GROUP BY t.word)"""
+    return _with(*_BASE, learned, _bayes("TRUE", "learned_runs"))
+
+
+TRAINED_HYBRID_LABELS = trained_hybrid("SELECT text FROM tweets_raw") + \
+    "SELECT tweet_id, captured_at, score, log_pos, log_neg, bayes_agrees, label FROM hybrid"
+
+TRAINED_AGREEMENT_COUNTS = trained_hybrid("SELECT text FROM tweets_raw") + \
+    "SELECT agreement_label AS label, count(*) AS n FROM agreement GROUP BY 1"

@@ -56,6 +56,8 @@ CASES = [
     ("emoticon_lexicon_crosstab", sql.EMOTICON_LEXICON_CROSSTAB),
     ("rule_crosstab", sql.RULE_CROSSTAB),
     ("upsert_daily_counts", sql.UPSERTED_DAILY_COUNTS),
+    ("train_and_classify", sql.TRAINED_HYBRID_LABELS),
+    ("train_and_count", sql.TRAINED_AGREEMENT_COUNTS),
 ]
 
 
