@@ -75,6 +75,33 @@ def prepare_model(model: BayesModel, lexicon: Lexicon,
     return InlineModel(model, tuple((r.word, int(r.freq), int(r._hash)) for r in rows), bucket_count(len(rows)))
 
 
+def prepare_models(freq: DataFrame, runs: DataFrame, lexicon: Lexicon,
+                   max_inline: int = MAX_INLINE_ENTRIES) -> dict[int, tuple[BayesModel, InlineModel | None]]:
+    """Every model of (model_id, word, freq) and (model_id, n_pos, n_neg, n_total) tables.
+
+    Two small jobs collect all run rows and all models' frequencies of list
+    words (at most ``max_inline + 1`` rows); a model gets no inline form when
+    the total exceeds the bound.
+    """
+    run_rows = runs.select("model_id", "n_pos", "n_neg", "n_total").collect()
+    models = {int(r.model_id): BayesModel(freq.where(F.col("model_id") == F.lit(int(r.model_id)))
+                                          .select("word", "freq"), int(r.n_pos), int(r.n_neg), int(r.n_total))
+              for r in run_rows}
+    if not lexicon.inline or not models:
+        return {k: (m, None) for k, m in models.items()}
+    relevant = (freq.where(F.expr(lexicon.any_member_sql("word")))
+                .select("model_id", "word", "freq", F.xxhash64("word").alias("_hash")))
+    rows = relevant.limit(max_inline + 1).collect()
+    if len(rows) > max_inline:
+        return {k: (m, None) for k, m in models.items()}
+    per_model: dict[int, list[tuple[str, int, int]]] = {k: [] for k in models}
+    for r in rows:
+        if int(r.model_id) in per_model:
+            per_model[int(r.model_id)].append((r.word, int(r.freq), int(r._hash)))
+    return {k: (m, InlineModel(m, tuple(per_model[k]), bucket_count(len(per_model[k]))))
+            for k, m in models.items()}
+
+
 # ---------------------------------------------------------------- expressions
 
 

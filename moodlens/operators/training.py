@@ -5,8 +5,9 @@ Training data is labelled by emoticons: positive when the text contains
 else negative when it contains ``:(`` or ``:-(``, else neutral. The class
 counts give the priors; the word frequencies count, per word, its occurrences
 as a positive entry in positive tweets plus as a negative entry in negative
-tweets. Both are single aggregations with partial (map-side) combining, and
-the frequency table is bounded by the size of the lexicon.
+tweets. Each is an aggregation with partial (map-side) combining, and
+``training_counts`` computes both in one scan; the frequency table is bounded
+by the size of the lexicon.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from moodlens.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodlens.functions.text import emoticon_label as emoticon_label_col
 from moodlens.operators.scoring import BayesModel, hit_words
 from moodlens.operators.tokens import training_hits
+from moodlens.session import new_folder
+from moodlens.sources import sinks
 from moodlens.sources.lexicon import Lexicon
 
 
@@ -63,21 +66,45 @@ def learn_word_freq(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text")
     return hits.groupBy("word").agg(F.count("*").alias("freq"))
 
 
+def training_counts(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """(kind, key, n) from one scan: class counts and word frequencies together.
+
+    Each row contributes ('class', its emoticon label) and, for a positive or
+    negative row, ('word', w) for each token equal to an entry of its own
+    list. One aggregation then gives both parts of the model, so training
+    reads the corpus once.
+    """
+    label = emoticon_label_col(text_col)
+    words = (F.when(label == POSITIVE, hit_words(lexicon, POSITIVE, text_col))
+             .when(label == NEGATIVE, hit_words(lexicon, NEGATIVE, text_col))
+             .otherwise(F.array().cast("array<string>")))
+    items = F.concat(F.array(F.struct(F.lit("class").alias("kind"), label.alias("key"))),
+                     F.transform(words, lambda w: F.struct(F.lit("word").alias("kind"), w.alias("key"))))
+    return (tweets.select(F.explode(items).alias("item")).select("item.*")
+            .groupBy("kind", "key").agg(F.count("*").alias("n")))
+
+
 def learn_model(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text",
                 freq_path: str | None = None, priors_path: str | None = None) -> BayesModel:
     """Learns priors and frequencies from ``tweets``; optionally saves both.
 
-    The class counts come back to the driver as one row. The frequency table
-    is stored as parquet when ``freq_path`` is given, so scoring reads the
-    saved model rather than recomputing the training plan.
+    With an inlined lexicon both come from one scan (``training_counts``),
+    stored once as a small table. The class counts come back to the driver as
+    one row; the frequency table is stored as parquet when ``freq_path`` is
+    given, so scoring reads the saved model rather than recomputing training.
     """
-    priors = class_priors(emoticon_class_counts(tweets, text_col))
+    spark = tweets.sparkSession
+    if lexicon.inline:
+        counts_path = f"{freq_path}-counts" if freq_path else new_folder(spark, "training-counts")
+        counts = sinks.materialize(training_counts(tweets, lexicon, text_col), counts_path)
+        priors = class_priors(counts.where(F.col("kind") == "class").select(F.col("key").alias("label"), "n"))
+        freq = counts.where(F.col("kind") == "word").select(F.col("key").alias("word"), F.col("n").alias("freq"))
+    else:
+        priors = class_priors(emoticon_class_counts(tweets, text_col))
+        freq = learn_word_freq(tweets, lexicon, text_col)
     if priors_path:
-        priors.write.mode("errorifexists").parquet(priors_path)
-        priors = tweets.sparkSession.read.parquet(priors_path)
+        priors = sinks.materialize(priors, priors_path)
     row = priors.collect()[0]
-    freq = learn_word_freq(tweets, lexicon, text_col)
     if freq_path:
-        freq.write.mode("errorifexists").parquet(freq_path)
-        freq = tweets.sparkSession.read.parquet(freq_path)
+        freq = sinks.materialize(freq, freq_path)
     return BayesModel(freq, int(row.n_pos), int(row.n_neg), int(row.n_total))

@@ -253,8 +253,7 @@ def agreement_counts_by_model(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     tweets = wh.tweets.select("text")
     inlined, joined = {}, []
-    for model_id in wh.model_ids():
-        model, inline = wh.inline_model(model_id)
+    for model_id, (model, inline) in sorted(wh.all_models().items()):
         if inline is not None:
             inlined[model_id] = inline
         else:

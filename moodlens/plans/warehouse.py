@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.operators.scoring import BayesModel, InlineModel, prepare_model
+from moodlens.operators.scoring import BayesModel, InlineModel, prepare_model, prepare_models
 from moodlens.session import new_folder
 from moodlens.sources import tables
 from moodlens.sources.lexicon import Lexicon, load_lexicon
@@ -62,5 +62,9 @@ class Warehouse:
         model = self.model(model_id)
         return model, prepare_model(model, self.lexicon)
 
+    def all_models(self) -> dict[int, tuple[BayesModel, InlineModel | None]]:
+        """Every stored model with its inline form, loaded with two small jobs."""
+        return prepare_models(self.word_freq, self.table(tables.MODEL_RUNS), self.lexicon)
+
     def output(self, purpose: str) -> str:
         return new_folder(self.spark, purpose)
