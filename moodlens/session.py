@@ -53,13 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
     unset value is an error, since a machine-local folder is not visible to
     the executors.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage")
     current = sc.getCheckpointDir()
     if not current:
-        current = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
-        if current:
-            sc.setCheckpointDir(current)
-            current = sc.getCheckpointDir() or current
+        configured = configured or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+        if configured:
+            sc.setCheckpointDir(configured)
+            current = sc.getCheckpointDir() or configured
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
