@@ -163,3 +163,34 @@ def word_influence(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text")
                                          F.count_if(F.col("_emo") == NEGATIVE).alias("neg_tweets"))
     return counts.withColumn("pos_share", F.try_divide(F.col("pos_tweets").cast("double"),
                                                        F.col("pos_tweets") + F.col("neg_tweets")))
+
+
+def latest_captures(tweets: DataFrame, id_col: str = "tweet_id", time_col: str = "captured_at") -> DataFrame:
+    """One row per tweet id: its latest capture.
+
+    Re-captures of a tweet repeat its values, so any capture would do; the
+    latest one is picked so that the result is deterministic. This is a
+    shuffle keyed by the tweet id, which repeats only a few times per id.
+    """
+    cols = [c for c in tweets.columns if c != id_col]
+    latest = tweets.groupBy(id_col).agg(F.max_by(F.struct(*cols), F.col(time_col)).alias("_row"))
+    return latest.select(id_col, "_row.*")
+
+
+def capture_delays(tweets: DataFrame, hours_after_close: int = 24, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC posting day: rows, delay percentiles and rows captured past the cutoff.
+
+    The delay is captured_at - created_at in seconds; percentiles are
+    approximate (relative rank error about 1/accuracy), the maximum and the
+    counts are exact.
+    """
+    delay = (F.unix_micros("captured_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)
+    close = (F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)) + 1) * F.lit(86_400_000_000)
+    late = F.unix_micros("captured_at") > close + F.lit(hours_after_close * 3_600_000_000)
+    day = with_day(tweets.select("created_at", "captured_at")).withColumns({"delay": delay, "late": late})
+    pct = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
+    return (day.groupBy("day")
+            .agg(F.count("*").alias("n"), pct.alias("_p"), F.max("delay").alias("max_delay_s"),
+                 F.count_if("late").alias("late_rows"))
+            .select("day", "n", F.col("_p")[0].alias("p50_delay_s"), F.col("_p")[1].alias("p95_delay_s"),
+                    F.col("_p")[2].alias("p99_delay_s"), "max_delay_s", "late_rows"))

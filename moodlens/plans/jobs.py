@@ -460,3 +460,21 @@ def upsert_daily_counts(spark: SparkSession, folder: str, store: str | None = No
     for day in sorted(r.batch for r in per_batch.select("batch").distinct().collect()):
         counts_store.apply(day, per_batch.where(F.col("batch") == F.lit(day)))
     return counts_store.table().select("day", "label", "n", "last_batch")
+
+
+def unique_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tweets per sign-rule label: re-captures and repeated rows count once."""
+    wh = Warehouse(spark, folder)
+    unique = reports.latest_captures(wh.tweets.select("tweet_id", "captured_at", "text"))
+    return cnt.count_by(scoring.sign_labels(unique, wh.lexicon), ["label"])
+
+
+def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets per language tag (NULL as one group) and sign-rule label."""
+    wh = Warehouse(spark, folder)
+    return cnt.count_by(scoring.sign_labels(wh.tweets.select("lang", "text"), wh.lexicon), ["lang", "label"])
+
+
+def capture_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per posting day: rows, capture-delay percentiles, the maximum and rows past the late cutoff."""
+    return reports.capture_delays(tables.tweets(spark, folder))

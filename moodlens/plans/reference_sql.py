@@ -267,3 +267,10 @@ TRAINED_HYBRID_LABELS = trained_hybrid("SELECT text FROM tweets_raw") + \
 
 TRAINED_AGREEMENT_COUNTS = trained_hybrid("SELECT text FROM tweets_raw") + \
     "SELECT agreement_label AS label, count(*) AS n FROM agreement GROUP BY 1"
+
+UNIQUE_SENTIMENT_COUNTS = _with(_LEXICON, """tw AS (
+  SELECT row_number() OVER () AS rid, * FROM (
+    SELECT DISTINCT ON (tweet_id) tweet_id, text FROM tweets_raw ORDER BY tweet_id, captured_at DESC))""",
+  _TOKENS, _SCORED) + "SELECT label, count(*) AS n FROM scored GROUP BY label"
+
+SENTIMENT_BY_LANGUAGE = _with(*_BASE) + "SELECT lang, label, count(*) AS n FROM scored GROUP BY 1, 2"

@@ -106,3 +106,23 @@ def test_approximate_reports_within_bounds(spark, small_dir):
     for (label, _), (word, n_est) in top.items():
         assert abs(n_est - exact_n.get((label, word), 0)) <= 0.001 * totals[label]
     assert len(top) == len(exact_top)
+
+
+def test_capture_delays_against_brute_force(spark, tiny_dir):
+    got = {r.day: r for r in jobs.capture_delay_by_day(spark, tiny_dir).collect()}
+    import datetime as dt
+    raw = spark.read.parquet(f"{tiny_dir}/tweets_raw.parquet").select("created_at", "captured_at").collect()
+    per_day = {}
+    for r in raw:
+        c, k = r.created_at.replace(tzinfo=dt.timezone.utc), r.captured_at.replace(tzinfo=dt.timezone.utc)
+        day = c.date()
+        close = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        per_day.setdefault(day, []).append(((k - c).total_seconds(), k > close + dt.timedelta(hours=24)))
+    assert set(got) == set(per_day)
+    for day, items in per_day.items():
+        delays = sorted(d for d, _ in items)
+        row = got[day]
+        assert row.n == len(items)
+        assert row.late_rows == sum(1 for _, late in items if late)
+        assert abs(row.max_delay_s - delays[-1]) < 1e-6
+        assert row.p50_delay_s in delays and row.p50_delay_s <= row.p95_delay_s <= row.p99_delay_s <= delays[-1]

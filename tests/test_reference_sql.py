@@ -58,6 +58,8 @@ CASES = [
     ("upsert_daily_counts", sql.UPSERTED_DAILY_COUNTS),
     ("train_and_classify", sql.TRAINED_HYBRID_LABELS),
     ("train_and_count", sql.TRAINED_AGREEMENT_COUNTS),
+    ("unique_sentiment_counts", sql.UNIQUE_SENTIMENT_COUNTS),
+    ("sentiment_by_language", sql.SENTIMENT_BY_LANGUAGE),
 ]
 
 
