@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import LABELS
+from moodlens.operators.scoring import BayesModel, classify, sign_labels
+from moodlens.sources.lexicon import Lexicon
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
@@ -35,3 +37,12 @@ def label_columns(df: DataFrame, keys: Sequence[str], label_col: str = "label",
                   labels: Sequence[str] = LABELS) -> DataFrame:
     """(keys..., one count column per label): rows per key and label, 0 when none."""
     return df.groupBy(*keys).agg(*[F.count_if(F.col(label_col) == F.lit(lab)).alias(lab) for lab in labels])
+
+
+def sentiment_counts(tweets: DataFrame, lexicon: Lexicon, rule: str = "lexicon", model: BayesModel | None = None,
+                     text_col: str = "text") -> DataFrame:
+    """(label, n): tweets per label under the chosen rule (see ``scoring.classify``)."""
+    if rule == "lexicon":
+        return count_by(sign_labels(tweets, lexicon, text_col), ["label"])
+    labelled = classify(tweets, lexicon, rule, model, text_col)
+    return count_by(labelled.select("label"), ["label"])

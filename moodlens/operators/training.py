@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodlens.functions.text import emoticon_label as emoticon_label_col
-from moodlens.operators.scoring import BayesModel, hit_words
+from moodlens.operators.scoring import BayesModel, classify_hybrid, hit_words, prepare_model
 from moodlens.operators.tokens import training_hits
 from moodlens.session import new_folder
 from moodlens.sources import sinks
@@ -108,3 +108,15 @@ def learn_model(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text",
     if freq_path:
         freq = sinks.materialize(freq, freq_path)
     return BayesModel(freq, int(row.n_pos), int(row.n_neg), int(row.n_total))
+
+
+def train_and_classify(train: DataFrame, tweets: DataFrame, lexicon: Lexicon, text_col: str = "text",
+                       model_path: str | None = None) -> DataFrame:
+    """Learns a model from ``train`` and scores ``tweets`` with it under the hybrid rule.
+
+    The model (class counts and frequencies) is saved under ``model_path``
+    when given, otherwise in a fresh folder of the shared working folder.
+    """
+    base = model_path or new_folder(tweets.sparkSession, "learned-model")
+    model = learn_model(train, lexicon, text_col, freq_path=f"{base}/word_freq", priors_path=f"{base}/priors")
+    return classify_hybrid(tweets, lexicon, model, text_col, inline=prepare_model(model, lexicon))

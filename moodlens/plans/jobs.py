@@ -27,7 +27,7 @@ from moodlens.plans.warehouse import DEFAULT_MODEL_ID, DEFAULT_SEED, Warehouse
 from moodlens.sources import sinks, tables
 from moodlens.sources.text_lines import scan_text_lines
 from moodlens.sources.word_freq import model_priors as priors_of
-from moodlens.sources.word_freq import rejected_word_freq_lines, word_freq_from_text_lines
+from moodlens.sources.word_freq import read_word_freq_files, rejected_word_freq_lines
 
 KEYS = ["tweet_id", "captured_at"]
 
@@ -173,17 +173,14 @@ def learn_word_freq(spark: SparkSession, folder: str, out: str | None = None) ->
     freq = sinks.materialize(training.learn_word_freq(wh.tweets, wh.lexicon), wh.output("word-freq-table"))
     path = out or wh.output("word-freq")
     sinks.write_key_count_lines(freq, ["word"], path, count_col="freq")
-    return word_freq_from_text_lines(scan_text_lines(spark, path))
+    return read_word_freq_files(spark, path)
 
 
 def train_and_classify(spark: SparkSession, folder: str, model_out: str | None = None) -> DataFrame:
     """Learns a model from all tweets, saves it, and scores every tweet with it."""
     wh = Warehouse(spark, folder)
-    base = model_out or wh.output("learned-model")
-    model = training.learn_model(wh.tweets, wh.lexicon, freq_path=f"{base}/word_freq",
-                                 priors_path=f"{base}/priors")
-    inline = scoring.prepare_model(model, wh.lexicon)
-    return scoring.classify_hybrid(wh.tweets.select(*KEYS, "text"), wh.lexicon, model, inline=inline).select(
+    tweets = wh.tweets.select(*KEYS, "text")
+    return training.train_and_classify(tweets, tweets, wh.lexicon, model_path=model_out).select(
         *KEYS, "score", "log_pos", "log_neg", "bayes_agrees", "label")
 
 
@@ -199,11 +196,9 @@ def train_on_lines_classify(spark: SparkSession, folder: str, lines: DataFrame,
                             model_out: str | None = None) -> DataFrame:
     """Learns a model from text lines (``line`` column) and scores the stored tweets."""
     wh = Warehouse(spark, folder)
-    base = model_out or wh.output("learned-model")
     corpus = lines.select(F.col("line").alias("text"))
-    model = training.learn_model(corpus, wh.lexicon, freq_path=f"{base}/word_freq", priors_path=f"{base}/priors")
-    inline = scoring.prepare_model(model, wh.lexicon)
-    return scoring.classify_hybrid(wh.tweets.select(*KEYS, "text"), wh.lexicon, model, inline=inline).select(
+    return training.train_and_classify(corpus, wh.tweets.select(*KEYS, "text"), wh.lexicon,
+                                       model_path=model_out).select(
         *KEYS, "score", "log_pos", "log_neg", "bayes_agrees", "label")
 
 

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.sources.text_lines import scan_text_lines
+
 # A count: ASCII digits only, at most 18 of them, so it always fits a BIGINT.
 COUNT_PATTERN = r"^[0-9]{1,18}$"
 FIELD_PATTERN = r"[^ \t]+"
@@ -81,3 +83,8 @@ def model_priors(model_runs: DataFrame, freq: DataFrame) -> DataFrame:
                     F.try_divide(F.col("n_pos").cast("double"), F.col("n_total")).alias("prior_pos"),
                     F.try_divide(F.col("n_neg").cast("double"), F.col("n_total")).alias("prior_neg"),
                     F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words")))
+
+
+def read_word_freq_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, freq) from a folder of frequency files, such as a saved model."""
+    return word_freq_from_text_lines(scan_text_lines(spark, folder))

@@ -144,3 +144,23 @@ def test_top_keywords_rank_ties_by_word(tweets, lexicon):
     assert top[("positive", 1)] == ("good", 2)
     assert top[("positive", 2)] == ("a+", 1)
     assert [top[("negative", i)] for i in (1, 2, 3)] == [("bad", 4), ("awful", 3), ("expensive", 1)]
+
+
+def test_counts_under_each_rule_and_cross_corpus_training(spark, tweets, lexicon):
+    from moodlens.operators.counts import sentiment_counts
+    model = training.learn_model(tweets, lexicon)
+    got = {rule: {r.label: r.n for r in sentiment_counts(tweets, lexicon, rule, model).collect()}
+           for rule in scoring.RULES}
+    assert got["lexicon"] == got["hybrid"] == {"positive": 3, "negative": 4, "neutral": 5}
+    assert got["agreement"] == {"positive": 1, "negative": 1, "neutral": 10}
+    scored = training.train_and_classify(tweets, tweets.where("tweet_id IN (11, 12)"), lexicon)
+    assert {r.tweet_id: r.bayes_agrees for r in scored.collect()} == {11: True, 12: True}
+
+
+def test_saved_frequency_files_load_back(spark, tweets, lexicon, tmp_path):
+    from moodlens.sources.sinks import write_key_count_lines
+    from moodlens.sources.word_freq import read_word_freq_files
+    freq = training.learn_word_freq(tweets, lexicon)
+    path = str(tmp_path / f"freq-{id(lexicon)}")
+    write_key_count_lines(freq, ["word"], path, count_col="freq")
+    assert sorted(map(tuple, read_word_freq_files(spark, path).collect())) == sorted(map(tuple, freq.collect()))
