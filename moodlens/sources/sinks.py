@@ -1,6 +1,6 @@
 """Writing results: key-and-count text lines and lineage-cutting tables.
 
-Count outputs follow the original jobs' text format: one line per key,
+Count outputs use the classic MapReduce text format: one line per key,
 ``key<TAB>count``, with composite keys joined by ``-`` (``Some Region-positive``).
 A NULL key part is written as ``\\N``. Writing fails if the folder exists.
 """

@@ -75,7 +75,8 @@ def test_join_plan_matches_inline_plan(spark, small_dir, wh):
     assert_same_rows(rows(inline), rows(joined))
 
 
-def test_report_gap_on_published_table(spark):
+def test_report_gap_on_nine_days(spark):
+    # Daily label counts of a nine-day capture with known gaps.
     data = [("2014-09-08", 7663, 500, 842), ("2014-09-09", 1705878, 62043, 203004),
             ("2014-09-10", 740936, 21842, 67418), ("2014-09-12", 780455, 29700, 49297),
             ("2014-09-13", 99771, 3499, 4744), ("2014-09-18", 2518490, 347924, 342623),
