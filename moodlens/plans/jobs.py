@@ -460,8 +460,10 @@ def upsert_daily_counts(spark: SparkSession, folder: str, store: str | None = No
 def unique_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tweets per sign-rule label: re-captures and repeated rows count once."""
     wh = Warehouse(spark, folder)
-    unique = reports.latest_captures(wh.tweets.select("tweet_id", "captured_at", "text"))
-    return cnt.count_by(scoring.sign_labels(unique, wh.lexicon), ["label"])
+    # Label first (map-side), so the de-duplicating shuffle carries only id, time and label.
+    labelled = scoring.sign_labels(wh.tweets.select("tweet_id", "captured_at", "text"), wh.lexicon)
+    unique = reports.latest_captures(labelled.select("tweet_id", "captured_at", "label"))
+    return cnt.count_by(unique, ["label"])
 
 
 def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
