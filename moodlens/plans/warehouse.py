@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.functions import constants
 from moodlens.operators.scoring import BayesModel, InlineModel, prepare_model, prepare_models
 from moodlens.session import new_folder
 from moodlens.sources import tables
@@ -21,9 +22,11 @@ DEFAULT_SEED = 42
 class Warehouse:
     """Tables of one warehouse folder, with the word lists loaded once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_inline: int | None = None):
         self.spark = spark
         self.folder = folder
+        # Largest word list or model inlined into plans; read when the job runs.
+        self.max_inline = constants.MAX_INLINE_ENTRIES if max_inline is None else max_inline
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.folder, name)
@@ -38,7 +41,7 @@ class Warehouse:
 
     @cached_property
     def lexicon(self) -> Lexicon:
-        return load_lexicon(self.table(tables.LEXICON_LINES))
+        return load_lexicon(self.table(tables.LEXICON_LINES), max_inline=self.max_inline)
 
     @property
     def word_freq(self) -> DataFrame:
@@ -60,11 +63,11 @@ class Warehouse:
 
     def inline_model(self, model_id: int = DEFAULT_MODEL_ID) -> tuple[BayesModel, InlineModel | None]:
         model = self.model(model_id)
-        return model, prepare_model(model, self.lexicon)
+        return model, prepare_model(model, self.lexicon, self.max_inline)
 
     def all_models(self) -> dict[int, tuple[BayesModel, InlineModel | None]]:
         """Every stored model with its inline form, loaded with two small jobs."""
-        return prepare_models(self.word_freq, self.table(tables.MODEL_RUNS), self.lexicon)
+        return prepare_models(self.word_freq, self.table(tables.MODEL_RUNS), self.lexicon, self.max_inline)
 
     def output(self, purpose: str) -> str:
         return new_folder(self.spark, purpose)

@@ -80,3 +80,19 @@ def test_job_matches_reference(spark, folder, name, statement):
     got = rows(getattr(jobs, name)(spark, folder))
     expected = duck(folder).execute(statement).fetchall()
     assert_same_rows(got, expected)
+
+
+JOIN_PLAN_CASES = [c for c in CASES if c[0] in {
+    "lexicon_hits", "lexicon_score", "training_hits", "attach_word_freq", "bayes_scores", "classify_hybrid",
+    "agreement_counts_by_model", "learn_word_freq", "sentiment_counts", "top_keywords", "lexicon_word_counts",
+    "word_influence", "train_and_classify", "unique_sentiment_counts"}]
+
+
+@pytest.mark.parametrize("name,statement", JOIN_PLAN_CASES, ids=[c[0] for c in JOIN_PLAN_CASES])
+def test_join_plans_match_reference(spark, folder, name, statement, monkeypatch):
+    """Word lists past the inline bound use join plans; force them with a bound of 0."""
+    from moodlens.functions import constants
+    monkeypatch.setattr(constants, "MAX_INLINE_ENTRIES", 0)
+    got = rows(getattr(jobs, name)(spark, folder))
+    expected = duck(folder).execute(statement).fetchall()
+    assert_same_rows(got, expected)
