@@ -38,3 +38,12 @@ def test_lexicon_join_is_broadcast(wh):
     plan = plan_of(lexicon_hits(wh.tweets, wh.lexicon))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_each_tweet_is_split_once(wh):
+    from moodlens.operators import reports
+    model, inline = wh.inline_model()
+    for df in (reports.top_keywords(wh.tweets, wh.lexicon),
+               scoring.classify_hybrid(wh.tweets.select("text"), wh.lexicon, model, inline=inline)):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("split(") == 1, "the token array is computed more than once"
