@@ -127,3 +127,18 @@ def test_capture_delays_against_brute_force(spark, tiny_dir):
         assert row.late_rows == sum(1 for _, late in items if late)
         assert abs(row.max_delay_s - delays[-1]) < 1e-6
         assert row.p50_delay_s in delays and row.p50_delay_s <= row.p95_delay_s <= row.p99_delay_s <= delays[-1]
+
+
+def test_days_do_not_depend_on_session_time_zone(spark, tiny_dir):
+    before = sorted(map(tuple, jobs.daily_sentiment(spark, tiny_dir).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        after = sorted(map(tuple, jobs.daily_sentiment(spark, tiny_dir).collect()))
+        delays = sorted(map(tuple, jobs.capture_delay_by_day(spark, tiny_dir).select("day", "n", "late_rows")
+                            .collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
+    assert delays == sorted(map(tuple, jobs.capture_delay_by_day(spark, tiny_dir).select("day", "n", "late_rows")
+                                .collect()))
