@@ -1,9 +1,11 @@
 """Folders of capture text files read as one row per line.
 
-Each file is read whole, so line numbers within a file are exact; a single
-capture file therefore has to fit in one task's memory. Capture files are
-rolled at a bounded size, and a folder of any total size spreads over as many
-tasks as it has files.
+Files are read with Spark's splittable line reader, so a large file spreads
+over many tasks. Line numbers within a file are then exact without reading
+any file whole: a small aggregation counts the lines of every (file, split),
+a window over that small table gives each split the number of lines before
+it, and a broadcast join (size-checked) adds that offset to each line's
+position within its split.
 
 Line rules: a leading byte-order mark is removed; ``\\n``, ``\\r\\n`` and a lone
 ``\\r`` end lines and are not part of them; a final line ending does not start
@@ -14,9 +16,15 @@ Files whose path, relative to the folder, has any part starting with ``_`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodlens.session import new_folder
+from moodlens.sources.sinks import materialize
+
+# Split tables (one row per file split) up to this size are broadcast.
+MAX_BROADCAST_SPLITS = 2_000_000
+
 LINE_END = "\r\n|\r|\n"
 FINAL_LINE_END = "(?:\r\n|\r|\n)\\z"
 LEADING_BOM = "^\ufeff"
@@ -51,23 +59,50 @@ def split_lines(body: Column) -> Column:
     return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, LINE_END, -1))
 
 
-def whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, body) for every visible file under ``folder``, recursively."""
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .text(folder, wholetext=True)
-           .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
-                   F.col("value").alias("body")))
-    return raw.where(visible(F.col("file_name")))
-
-
 def lines_of_files(files: DataFrame, name_col: str = "file_name", body_col: str = "body") -> DataFrame:
-    """(file_name, line_no, line) from (file_name, body) rows."""
+    """(file_name, line_no, line) from a table holding whole file bodies, by the same rules."""
     return (files
             .select(F.col(name_col).alias("file_name"),
                     F.posexplode(split_lines(F.col(body_col))).alias("_pos", "line"))
             .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
+def split_lines_of(raw: DataFrame, folder: str) -> DataFrame:
+    """(file_name, _split, _id, line) of visible files from a line-reader DataFrame.
+
+    ``_id`` increases by one from line to line within a split.
+    """
+    lines = raw.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.col("value").alias("line"))
+    return lines.where(visible(F.col("file_name"))).withColumn("_id", F.monotonically_increasing_id())
+
+
+def split_offsets(lines: DataFrame) -> DataFrame:
+    """(file_name, _split, _first, _before): first id and lines before each split."""
+    splits = lines.groupBy("file_name", "_split").agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.select("file_name", "_split", "_first",
+                         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+
+
+def number_lines(lines: DataFrame, offsets: DataFrame, broadcast_offsets: bool = True) -> DataFrame:
+    """(file_name, line_no, line) from split lines and their split offsets."""
+    side = F.broadcast(offsets) if broadcast_offsets else offsets
+    numbered = lines.join(side, ["file_name", "_split"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line")
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every visible file in a folder: file_name, line_no, line."""
-    return lines_of_files(whole_files(spark, folder))
+    """One row per line of every visible file in a folder: file_name, line_no, line.
+
+    The split offsets are stored as a small table first; the returned lines
+    are read again from the folder, so the folder must not change meanwhile.
+    """
+    lines = split_lines_of(spark.read.option("recursiveFileLookup", "true").text(folder), folder)
+    offsets = materialize(split_offsets(lines), new_folder(spark, "line-splits"))
+    small = offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS
+    return number_lines(lines, offsets, broadcast_offsets=small)

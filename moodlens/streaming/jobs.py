@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodlens.functions.text import emoticon_label, utc_date
 from moodlens.operators import reports, scoring, training
 from moodlens.sources.lexicon import Lexicon
-from moodlens.sources.text_lines import lines_of_files, relative_name, visible
+from moodlens.sources.text_lines import number_lines, relative_name, split_offsets, visible
 from moodlens.sources.versioned import VersionedTable
 
 TWEET_SCHEMA = ("tweet_id BIGINT, user_id BIGINT, created_at TIMESTAMP, captured_at TIMESTAMP, "
@@ -39,17 +39,18 @@ def tweet_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 
 def capture_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """(file_name, line_no, line) of capture text files as they appear in ``folder``.
+    """Lines of capture text files as they appear in ``folder``: file_name, _split, line.
 
-    Each new file is read once, whole; hidden files are skipped as in
-    ``scan_text_lines``.
+    Each new file is read once, with the line rules of ``scan_text_lines``;
+    hidden files are skipped. ``capture_lines`` numbers the lines per batch.
     """
-    files = (spark.readStream.option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", files_per_batch)
-             .text(folder, wholetext=True)
-             .select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
-                     F.col("value").alias("body")))
-    return lines_of_files(files.where(visible(F.col("file_name"))))
+    raw = (spark.readStream.option("recursiveFileLookup", "true")
+           .option("maxFilesPerTrigger", files_per_batch)
+           .text(folder))
+    return (raw.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_split"),
+                       F.col("value").alias("line"))
+            .where(visible(F.col("file_name"))))
 
 
 def _start(result: DataFrame, out: VersionedTable, checkpoint: str,
@@ -162,6 +163,17 @@ def top_keywords(stream: DataFrame, lexicon: Lexicon, out: VersionedTable, check
 
 def capture_lines(stream_lines: DataFrame, out: VersionedTable, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Appends the lines of each new capture file to ``out``."""
-    return _start(stream_lines, out, checkpoint, available_now=available_now, mode="append")
+    """Appends the numbered lines of each new capture file to ``out``.
 
+    A file arrives whole in one micro-batch, so its lines are numbered within
+    the batch from the split offsets of that batch's files.
+    """
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
+        out.commit(number_lines(lines, split_offsets(lines)), batch_id)
+        lines.unpersist()
+
+    writer = (stream_lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(commit))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

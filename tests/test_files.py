@@ -104,3 +104,26 @@ def test_odd_literals_survive_inlining(spark):
     tweets = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "tweet_id BIGINT, text STRING")
     scores = [r.pos_hits for r in lexicon_score(tweets, lex).collect()]
     assert scores == [1] * len(words)
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    root = str(tmp_path / "split")
+    body = "".join(f"line {i}\r\n" if i % 3 else f"line {i}\n" for i in range(500))
+    write(root, "big.txt", ("﻿" + body).encode("utf-8"))
+    write(root, "small.txt", b"one\ntwo")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = sorted((r.file_name, r.line_no, r.line) for r in scan_text_lines(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = sorted([("big.txt", i + 1, f"line {i}") for i in range(500)]
+                      + [("small.txt", 1, "one"), ("small.txt", 2, "two")])
+    assert got == expected
+
+
+def test_lines_of_file_bodies(spark):
+    from moodlens.sources.text_lines import lines_of_files
+    files = spark.createDataFrame([("a", "﻿x\r\ny\rz\n"), ("b", ""), ("c", "\n")], "file_name STRING, body STRING")
+    got = sorted(tuple(r) for r in lines_of_files(files).collect())
+    assert got == [("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z"), ("c", 1, "")]
