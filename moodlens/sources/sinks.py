@@ -3,6 +3,9 @@
 Count outputs use the classic MapReduce text format: one line per key,
 ``key<TAB>count``, with composite keys joined by ``-`` (``Some Region-positive``).
 A NULL key part is written as ``\\N``. Writing fails if the folder exists.
+Keys holding tabs or line breaks cannot be told apart in this format; the jobs
+therefore store every published count table as parquet too, which keeps them
+exactly.
 """
 
 from __future__ import annotations
