@@ -475,3 +475,20 @@ def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
 def capture_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per posting day: rows, capture-delay percentiles, the maximum and rows past the late cutoff."""
     return reports.capture_delays(tables.tweets(spark, folder))
+
+
+def author_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: rows per sign-rule label, the total and the dominant label.
+
+    The dominant label is the most frequent one, ties broken in the order
+    positive, negative, neutral. Partial aggregation keeps a high-volume
+    account to one partial row per task.
+    """
+    wh = Warehouse(spark, folder)
+    per_author = cnt.label_columns(scoring.sign_labels(wh.tweets.select("user_id", "text"), wh.lexicon),
+                                   ["user_id"])
+    total = F.col(POSITIVE) + F.col(NEGATIVE) + F.col(NEUTRAL)
+    dominant = (F.when((F.col(POSITIVE) >= F.col(NEGATIVE)) & (F.col(POSITIVE) >= F.col(NEUTRAL)), F.lit(POSITIVE))
+                .when(F.col(NEGATIVE) >= F.col(NEUTRAL), F.lit(NEGATIVE))
+                .otherwise(F.lit(NEUTRAL)))
+    return per_author.select("user_id", POSITIVE, NEGATIVE, NEUTRAL, total.alias("n"), dominant.alias("dominant"))

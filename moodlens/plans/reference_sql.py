@@ -274,3 +274,10 @@ UNIQUE_SENTIMENT_COUNTS = _with(_LEXICON, """tw AS (
   _TOKENS, _SCORED) + "SELECT label, count(*) AS n FROM scored GROUP BY label"
 
 SENTIMENT_BY_LANGUAGE = _with(*_BASE) + "SELECT lang, label, count(*) AS n FROM scored GROUP BY 1, 2"
+
+AUTHOR_SENTIMENT_SUMMARY = _with(*_BASE) + """SELECT user_id, positive, negative, neutral,
+  positive + negative + neutral AS n,
+  CASE WHEN positive >= negative AND positive >= neutral THEN 'positive'
+       WHEN negative >= neutral THEN 'negative' ELSE 'neutral' END AS dominant
+FROM (SELECT user_id, count_if(label = 'positive') AS positive, count_if(label = 'negative') AS negative,
+             count_if(label = 'neutral') AS neutral FROM scored GROUP BY user_id)"""

@@ -60,6 +60,7 @@ CASES = [
     ("train_and_count", sql.TRAINED_AGREEMENT_COUNTS),
     ("unique_sentiment_counts", sql.UNIQUE_SENTIMENT_COUNTS),
     ("sentiment_by_language", sql.SENTIMENT_BY_LANGUAGE),
+    ("author_sentiment_summary", sql.AUTHOR_SENTIMENT_SUMMARY),
 ]
 
 
