@@ -95,3 +95,22 @@ def test_watermark_emits_closed_days_once(spark, staged, lexicon, tmp_path):
     assert keys and len(keys) == len(set(keys))
     last_day = batch.agg(F.max(F.to_date("created_at"))).first()[0]
     assert all(day < last_day for day, _ in keys)
+
+
+def test_continuous_trigger_keeps_output_current(spark, staged, lexicon, tmp_path):
+    files, batch = staged
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    for i, path in enumerate(files):
+        (watched / f"arrival-{i}.parquet").write_bytes(open(path, "rb").read())
+    out = VersionedTable(spark, str(tmp_path / "out"))
+    query = streams.sentiment_by_region(streams.tweet_stream(spark, str(watched), files_per_batch=2), lexicon,
+                                        out, str(tmp_path / "checkpoint"), available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((tuple(r) for r in out.latest().collect()), key=str)
+    expected = sorted((tuple(r) for r in count_by(scoring.sign_labels(batch, lexicon), ["region", "label"])
+                       .collect()), key=str)
+    assert got == expected
