@@ -454,7 +454,10 @@ def upsert_daily_counts(spark: SparkSession, folder: str, store: str | None = No
                                   wh.output("daily-counts-batches"))
     for day in sorted(r.batch for r in per_batch.select("batch").distinct().collect()):
         counts_store.apply(day, per_batch.where(F.col("batch") == F.lit(day)))
-    return counts_store.table().select("day", "label", "n", "last_batch")
+    stored = counts_store.table()
+    if stored is None:
+        return spark.createDataFrame([], "day DATE, label STRING, n BIGINT, last_batch DATE")
+    return stored.select("day", "label", "n", "last_batch")
 
 
 def unique_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_upsert_job_resumes_without_double_counting(spark, tiny_dir):
     last = max(r[3] for r in full)
     assert last == spark.read.parquet(f"{tiny_dir}/tweets_raw.parquet").select(
         F.max(F.to_date("captured_at"))).first()[0]
+
+
+def test_upsert_of_an_empty_table(spark, tiny_dir, tmp_path):
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    for name in ("lexicon_lines", "model_lines", "model_runs", "region_slots"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    spark.read.parquet(f"{tiny_dir}/tweets_raw.parquet").limit(0).write.parquet(str(folder / "tweets_raw.parquet"))
+    result = jobs.upsert_daily_counts(spark, str(folder))
+    assert result.count() == 0 and result.columns == ["day", "label", "n", "last_batch"]
