@@ -33,3 +33,27 @@ def test_place_text_matches_region_names(spark):
     got = {(r.region, r.label): r.n for r in origin_region_counts(labelled, slots).collect()}
     assert got == {("Upper Name", "positive"): 2, ("Upper Name", "negative"): 1,
                    ("Upper Name", "neutral"): 1, (None, "neutral"): 3}
+
+
+def test_origin_counts_match_brute_force(spark, tiny_dir):
+    import re
+    from collections import Counter
+
+    from moodlens.plans import jobs
+    from moodlens.plans.warehouse import Warehouse
+    from moodlens.operators import scoring
+
+    def norm(place):
+        if place is None:
+            return None
+        # ASCII white space, as in Spark's regular expressions.
+        space = "[ \t\n\x0b\f\r]"
+        place = re.sub(rf"(?i),{space}*usa{space}*$", "", place)
+        return re.sub(rf"{space}+", " ", place).strip(" ").lower()
+
+    wh = Warehouse(spark, tiny_dir)
+    names = {norm(r.region): r.region for r in wh.slots.select("region").distinct().collect()}
+    labelled = scoring.sign_labels(wh.tweets.select("region", "text"), wh.lexicon).collect()
+    expected = Counter((names.get(norm(r.region)), r.label) for r in labelled)
+    got = {(r.region, r.label): r.n for r in jobs.origin_region_counts(spark, tiny_dir).collect()}
+    assert got == dict(expected)
