@@ -127,3 +127,13 @@ def test_lines_of_file_bodies(spark):
     files = spark.createDataFrame([("a", "﻿x\r\ny\rz\n"), ("b", ""), ("c", "\n")], "file_name STRING, body STRING")
     got = sorted(tuple(r) for r in lines_of_files(files).collect())
     assert got == [("a", 1, "x"), ("a", 2, "y"), ("a", 3, "z"), ("c", 1, "")]
+
+
+def test_published_counts_refuse_an_existing_folder(spark, tiny_dir, tmp_path):
+    from moodlens.plans import jobs
+    out = str(tmp_path / "counts")
+    counts = {r.label: r.n for r in jobs.sentiment_counts(spark, tiny_dir, out=out).collect()}
+    lines = sorted(r.line for r in read_lines(spark, out).collect())
+    assert lines == sorted(f"{label}\t{n}" for label, n in counts.items())
+    with pytest.raises(AnalysisException):
+        jobs.sentiment_counts(spark, tiny_dir, out=out)

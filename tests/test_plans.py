@@ -47,3 +47,8 @@ def test_each_tweet_is_split_once(wh):
                scoring.classify_hybrid(wh.tweets.select("text"), wh.lexicon, model, inline=inline)):
         optimized = df._jdf.queryExecution().optimizedPlan().toString()
         assert optimized.count("split(") == 1, "the token array is computed more than once"
+
+
+def test_model_choice_reaches_the_scan(wh):
+    plan = plan_of(wh.model(502).freq)
+    assert "PushedFilters: [IsNotNull(model_id), EqualTo(model_id,502)]" in plan
