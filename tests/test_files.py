@@ -1,10 +1,12 @@
 """Text file formats: capture folders, frequency files and count lines."""
 
+import math
 import os
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from moodlens.operators.scoring import BayesModel, bayes_scores, lexicon_score
 from moodlens.sources.lexicon import load_lexicon, load_lexicon_files
 from moodlens.sources.sinks import read_lines, write_key_count_lines
 from moodlens.sources.text_lines import scan_text_lines
@@ -94,16 +96,30 @@ def test_missing_list_fails(spark, tmp_path):
         load_lexicon_files(spark, str(pos), str(tmp_path / "missing.txt"))
 
 
-def test_odd_literals_survive_inlining(spark):
-    words = ["it's", "back\\slash", "tab\tin", "cr\r", "quote\"", "emoji😀", "ｆｕｌｌ", "a+", "%_"]
+@pytest.mark.parametrize("raw_literals", ["false", "true"])
+def test_odd_literals_survive_inlining(spark, raw_literals):
+    words = ["it's", "back\\slash", "tab\tin", "cr\r", "quote\"", "emoji😀", "ｆｕｌｌ", "a+", "%_", "sep\u0001x"]
+    key = "spark.sql.parser.escapedStringLiterals"
+    old = spark.conf.get(key)
+    spark.conf.set(key, raw_literals)
+    try:
+        check_inlined_words(spark, words)
+    finally:
+        spark.conf.set(key, old)
+
+
+def check_inlined_words(spark, words):
     lines = spark.createDataFrame([("positive", w) for w in words] + [("negative", "bad")],
                                   "list_name STRING, line STRING")
     lex = load_lexicon(lines)
     assert lex.inline
-    from moodlens.operators.scoring import lexicon_score
     tweets = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "tweet_id BIGINT, text STRING")
     scores = [r.pos_hits for r in lexicon_score(tweets, lex).collect()]
     assert scores == [1] * len(words)
+    freq = spark.createDataFrame([(w, 2) for w in words], "word STRING, freq BIGINT")
+    model = BayesModel(freq, n_pos=4, n_neg=1, n_total=10)
+    logs = [r.log_pos for r in bayes_scores(tweets, lex, model).orderBy("tweet_id").collect()]
+    assert logs == pytest.approx([math.log(4 / 10) + math.log(2 / 4)] * len(words), rel=1e-12)
 
 
 def test_line_numbers_across_many_splits(spark, tmp_path):
