@@ -114,3 +114,14 @@ def test_continuous_trigger_keeps_output_current(spark, staged, lexicon, tmp_pat
     expected = sorted((tuple(r) for r in count_by(scoring.sign_labels(batch, lexicon), ["region", "label"])
                        .collect()), key=str)
     assert got == expected
+
+
+def test_retried_batch_is_read_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "append"))
+    part = spark.createDataFrame([("d1", "positive", 2)], "day STRING, label STRING, n BIGINT")
+    table.commit(part, 0)
+    table.commit(part, 1)
+    table.commit(part, 1)
+    assert table.appended().count() == 2
+    latest = VersionedTable(spark, str(tmp_path / "append")).latest().collect()
+    assert [tuple(r) for r in latest] == [("d1", "positive", 2)]
