@@ -69,3 +69,12 @@ def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    return F.timestamp_micros(F.floor(micros / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))

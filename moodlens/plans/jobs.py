@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodlens.functions.text import emoticon_label as emoticon_label_col
-from moodlens.functions.text import utc_date
+from moodlens.functions.text import utc_date, utc_hour
 from moodlens.operators import counts as cnt
 from moodlens.operators import batches, reports, scoring, sketches, training
 from moodlens.operators.regions import assign_region as allocate
@@ -495,3 +495,9 @@ def author_sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
                 .when(F.col(NEGATIVE) >= F.col(NEUTRAL), F.lit(NEGATIVE))
                 .otherwise(F.lit(NEUTRAL)))
     return per_author.select("user_id", POSITIVE, NEGATIVE, NEUTRAL, total.alias("n"), dominant.alias("dominant"))
+
+
+def hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets per UTC posting hour with one count column per label, for intraday trends."""
+    labelled = _labelled(Warehouse(spark, folder)).withColumn("hour", utc_hour("created_at"))
+    return cnt.label_columns(labelled, ["hour"])

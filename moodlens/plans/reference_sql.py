@@ -281,3 +281,8 @@ AUTHOR_SENTIMENT_SUMMARY = _with(*_BASE) + """SELECT user_id, positive, negative
        WHEN negative >= neutral THEN 'negative' ELSE 'neutral' END AS dominant
 FROM (SELECT user_id, count_if(label = 'positive') AS positive, count_if(label = 'negative') AS negative,
              count_if(label = 'neutral') AS neutral FROM scored GROUP BY user_id)"""
+
+HOURLY_SENTIMENT = _with(*_BASE) + """SELECT date_trunc('hour', timezone('UTC', created_at)) AS hour,
+  count_if(label = 'neutral') AS neutral, count_if(label = 'negative') AS negative,
+  count_if(label = 'positive') AS positive
+FROM scored GROUP BY 1"""

@@ -61,6 +61,7 @@ CASES = [
     ("unique_sentiment_counts", sql.UNIQUE_SENTIMENT_COUNTS),
     ("sentiment_by_language", sql.SENTIMENT_BY_LANGUAGE),
     ("author_sentiment_summary", sql.AUTHOR_SENTIMENT_SUMMARY),
+    ("hourly_sentiment", sql.HOURLY_SENTIMENT),
 ]
 
 
