@@ -52,3 +52,11 @@ def test_each_tweet_is_split_once(wh):
 def test_model_choice_reaches_the_scan(wh):
     plan = plan_of(wh.model(502).freq)
     assert "PushedFilters: [IsNotNull(model_id), EqualTo(model_id,502)]" in plan
+
+
+def test_line_numbering_broadcasts_the_split_offsets(spark, tmp_path):
+    from moodlens.sources.text_lines import scan_text_lines
+    (tmp_path / "day").mkdir()
+    (tmp_path / "day" / "a.txt").write_text("one\ntwo\n")
+    plan = plan_of(scan_text_lines(spark, str(tmp_path)))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
