@@ -50,3 +50,23 @@ class Pattern:
                 if score < best[0]:
                     best = score, end
         return best
+
+
+def common_start(a: str, b: str) -> int:
+    """How many characters two texts share at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Edits between two texts; what they share at both ends costs next to nothing."""
+    start = common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = common_start(a[::-1], b[::-1])
+    return Pattern(a[:len(a) - end]).distance(b[:len(b) - end])

@@ -33,8 +33,11 @@ BROADCAST_ROWS = 1_000_000
 class Matcher(Protocol):
     """Compares the texts it was made from."""
 
-    def matches(self, item: int, others: np.ndarray) -> np.ndarray:
-        """Which of the positions ``others`` are similar to position ``item``."""
+    def matches(self, item: int, others: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """Which of the positions ``others`` are similar to position ``item``.
+
+        ``parts`` names the connected part of each; where links aren't counted, one match per part will do.
+        """
 
 
 def broadcast_if_small(narrow: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -174,12 +177,13 @@ def _verify(batches: Iterator[pa.RecordBatch], matcher: Callable[[list[str]], Ma
             compare, parts = matcher(texts[first:last]), Parts(last - first)
             links = np.zeros(len(own), np.int64)
             for i in range(1, len(own)):
-                # Two different blocks are only compared with each other.
-                others = np.arange(i) if low[first] == high[first] else np.flatnonzero(block[:i] != block[i])
                 if not count_links:
-                    others = others[parts.of[others] != parts.of[i]]
+                    others = np.flatnonzero(parts.of[:i] != parts.of[i])
+                else:
+                    # Links within a block are counted where it is compared with itself.
+                    others = np.arange(i) if low[first] == high[first] else np.flatnonzero(block[:i] != block[i])
                 if len(others):
-                    others = others[compare.matches(i, others)]
+                    others = others[compare.matches(i, others, parts.of[others])]
                 if len(others):
                     links[i] += len(others)
                     links[others] += 1

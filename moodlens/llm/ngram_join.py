@@ -96,7 +96,7 @@ class ShingleMatcher:
         self.sets = [np.unique(codes[a:b]) for a, b in zip(ends - counts, ends)]
         self.marks = np.zeros(len(distinct), bool)
 
-    def matches(self, item: int, others: np.ndarray) -> np.ndarray:
+    def matches(self, item: int, others: np.ndarray, parts: np.ndarray) -> np.ndarray:
         alive = np.arange(len(others))
         before = 0
         equal = np.zeros(len(others), np.int64)
