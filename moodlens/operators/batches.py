@@ -78,11 +78,11 @@ class CountStore:
             merged = joined.select(
                 *keys,
                 (F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias(n),
-                F.when(F.col("_add").isNotNull(), F.lit(batch)).otherwise(F.col("last_batch")).alias("last_batch"))
+                F.when(F.col("_add").isNotNull(), F.greatest("last_batch", F.lit(batch))).otherwise(F.col("last_batch")).alias("last_batch"))
         version = f"{self.path}/versions/{seq:06d}-{uuid.uuid4().hex[:8]}"
         merged.where(F.col(n) > 0).coalesce(1).write.parquet(version)
         record = self.spark.range(1).select(F.lit(batch).alias("batch"), F.lit(seq).alias("seq"),
                                             F.lit(version).alias("version"))
-        record.write.parquet(f"{self.path}/applied/{batch.isoformat()}")
+        record.write.parquet(f"{self.path}/applied/{batch.isoformat()}-{uuid.uuid4().hex[:8]}")
         self._commits.append((batch, seq, version))
         return True

@@ -61,8 +61,8 @@ def origin_region_counts(labelled: DataFrame, slots: DataFrame, place_col: str =
     the slot table; places that match no name (and NULL places) form the
     NULL region. The name table is small and broadcast after a size check.
     """
-    names = slots.select(F.col("region").alias("origin")).distinct()
-    names = names.withColumn("_key", normalized_place(F.col("origin")))
+    # Spellings of one name are one region, so a tweet never matches twice.
+    names = slots.groupBy(normalized_place(F.col("region")).alias("_key")).agg(F.min("region").alias("origin"))
     if names.limit(MAX_BROADCAST_SLOTS + 1).count() <= MAX_BROADCAST_SLOTS:
         names = F.broadcast(names)
     keyed = labelled.withColumn("_key", normalized_place(F.col(place_col)))

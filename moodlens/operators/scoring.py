@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from moodlens.functions.constants import MAX_INLINE_ENTRIES, bucket_count, lookup_sql, raw_literals
 from moodlens.functions.labels import BAYES_MARGIN, NEGATIVE, NEUTRAL, POSITIVE
 from moodlens.functions.text import pieces, sign_label
+from moodlens.session import new_folder
 from moodlens.sources.lexicon import Lexicon
+from moodlens.sources.sinks import materialize
 
 NEG_INF_SQL = "CAST('-Infinity' AS DOUBLE)"
 
@@ -199,8 +201,13 @@ def agrees(score: Column, log_pos: Column, log_neg: Column) -> Column:
 
 def _scores_by_join(tweets: DataFrame, lexicon: Lexicon, model: BayesModel | None,
                     text_col: str) -> DataFrame:
-    """Fallback for tables too large to inline: explode, join, regroup per row."""
-    keyed = tweets.withColumn("_row", F.monotonically_increasing_id())
+    """Fallback for tables too large to inline: explode, join, regroup per row.
+
+    The rows are stored with their numbers first. Two branches of the plan use them,
+    and rows that come from a shuffle could be numbered differently in each.
+    """
+    keyed = materialize(tweets.withColumn("_row", F.monotonically_increasing_id()),
+                        new_folder(tweets.sparkSession, "keyed-tweets"))
     hits = (keyed.select("_row", F.explode(pieces(text_col)).alias("word"))
             .where(F.col("word") != F.lit(""))
             .join(lexicon.entries, "word"))

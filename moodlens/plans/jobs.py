@@ -25,9 +25,9 @@ from moodlens.operators.tokens import tokenize as tokens_of
 from moodlens.operators.tokens import training_hits as training_hits_of
 from moodlens.plans.warehouse import DEFAULT_MODEL_ID, DEFAULT_SEED, Warehouse
 from moodlens.sources import sinks, tables
-from moodlens.sources.text_lines import scan_text_lines
+from moodlens.sources.text_lines import read_text_lines
 from moodlens.sources.word_freq import model_priors as priors_of
-from moodlens.sources.word_freq import read_word_freq_files, rejected_word_freq_lines
+from moodlens.sources.word_freq import rejected_word_freq_lines
 
 KEYS = ["tweet_id", "captured_at"]
 
@@ -166,14 +166,15 @@ def class_priors(spark: SparkSession, folder: str) -> DataFrame:
 def learn_word_freq(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Word frequencies learned from emoticon-labelled tweets, saved as a frequency file.
 
-    The saved folder holds ``word<TAB>freq`` lines and loads back through the
-    frequency-file reader; the returned table is that reload.
+    Returns the stored table of all words. The saved folder holds ``word<TAB>freq``
+    lines, which load back through the frequency-file reader; words with a tab or a
+    line break cannot be written that way and stand in the table alone.
     """
     wh = Warehouse(spark, folder)
     freq = sinks.materialize(training.learn_word_freq(wh.tweets, wh.lexicon), wh.output("word-freq-table"))
     path = out or wh.output("word-freq")
-    sinks.write_key_count_lines(freq, ["word"], path, count_col="freq")
-    return read_word_freq_files(spark, path)
+    sinks.write_key_count_lines(freq.where(~F.col("word").rlike("[\t\n\r]")), ["word"], path, count_col="freq")
+    return freq
 
 
 def train_and_classify(spark: SparkSession, folder: str, model_out: str | None = None) -> DataFrame:
@@ -204,7 +205,7 @@ def train_on_lines_classify(spark: SparkSession, folder: str, lines: DataFrame,
 
 def train_on_files_classify(spark: SparkSession, folder: str, capture_folder: str) -> DataFrame:
     """Learns the model from a folder of capture files and scores the stored tweets."""
-    return train_on_lines_classify(spark, folder, scan_text_lines(spark, capture_folder))
+    return train_on_lines_classify(spark, folder, read_text_lines(spark, capture_folder))
 
 
 # ---------------------------------------------------------------- scoring jobs
@@ -220,7 +221,7 @@ def sentiment_counts_from_files(spark: SparkSession, folder: str, capture_folder
                                 out: str | None = None) -> DataFrame:
     """Tweets per sign-rule label over a folder of capture text files."""
     wh = Warehouse(spark, folder)
-    lines = scan_text_lines(spark, capture_folder).select(F.col("line").alias("text"))
+    lines = read_text_lines(spark, capture_folder).select(F.col("line").alias("text"))
     return _publish(wh, cnt.count_by(scoring.sign_labels(lines, wh.lexicon), ["label"]), ["label"],
                     "sentiment-counts-from-files", out)
 
@@ -255,6 +256,8 @@ def agreement_counts_by_model(spark: SparkSession, folder: str) -> DataFrame:
             joined.append(scoring.classify_agreement(tweets, wh.lexicon, model).select(
                 F.lit(model_id).cast("bigint").alias("model_id"), "label"))
     parts = joined
+    if not parts and not inlined:
+        return spark.createDataFrame([], "model_id bigint, label string, n bigint")
     if inlined:
         parts = [scoring.agreement_labels_by_model(tweets, wh.lexicon, inlined)] + joined
     labels = parts[0]

@@ -1,7 +1,7 @@
 """Folders of capture text files read as one row per line.
 
 Files are read with Spark's splittable line reader, so a large file spreads
-over many tasks. Line numbers within a file are then exact without reading
+over many tasks. Where line numbers are asked for, the lines are stored once. Line numbers within a file are then exact without reading
 any file whole: a small aggregation counts the lines of every (file, split),
 a window over that small table gives each split the number of lines before
 it, and a broadcast join (size-checked) adds that offset to each line's
@@ -43,7 +43,8 @@ def _path_without_scheme(folder: str) -> str:
 def relative_name(file_path: Column, folder: str) -> Column:
     """The part of a scanned file's path below ``folder``."""
     marker = _path_without_scheme(folder)
-    decoded = F.url_decode(file_path)
+    # URL decoding turns a plus sign into a space; file paths hold it as it is.
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     return F.substring_index(decoded, marker, -1) if marker != "/" else decoded
 
 
@@ -96,13 +97,22 @@ def number_lines(lines: DataFrame, offsets: DataFrame, broadcast_offsets: bool =
         "line")
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every visible file in a folder, without their numbers: file_name, line."""
+    raw = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return raw.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+                      F.col("value").alias("line")).where(visible(F.col("file_name")))
+
+
 def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of every visible file in a folder: file_name, line_no, line.
 
-    The split offsets are stored as a small table first; the returned lines
-    are read again from the folder, so the folder must not change meanwhile.
+    The folder is read once and its lines are stored with their split: how files
+    are split depends on the executors at hand, so a second read could split them
+    differently. ``read_text_lines`` is cheaper where line numbers aren't needed.
     """
-    lines = split_lines_of(spark.read.option("recursiveFileLookup", "true").text(folder), folder)
+    lines = materialize(split_lines_of(spark.read.option("recursiveFileLookup", "true").text(folder), folder),
+                        new_folder(spark, "text-lines"))
     offsets = materialize(split_offsets(lines), new_folder(spark, "line-splits"))
     small = offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS
     return number_lines(lines, offsets, broadcast_offsets=small)

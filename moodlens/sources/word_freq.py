@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moodlens.sources.text_lines import scan_text_lines
 
 # A count: ASCII digits only, at most 18 of them, so it always fits a BIGINT.
-COUNT_PATTERN = r"^[0-9]{1,18}$"
+COUNT_PATTERN = r"^[0-9]{1,18}\z"
 FIELD_PATTERN = r"[^ \t]+"
 
 

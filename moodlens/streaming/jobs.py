@@ -29,12 +29,15 @@ from moodlens.sources.versioned import VersionedTable
 TWEET_SCHEMA = ("tweet_id BIGINT, user_id BIGINT, created_at TIMESTAMP, captured_at TIMESTAMP, "
                 "lang STRING, region STRING, text STRING")
 HOURS_AFTER_DAY_CLOSE = 24
+# Files are read however much older they are than the newest one; Spark's default skips them after a week.
+MAX_FILE_AGE = "36500d"
 
 
 def tweet_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Captured tweets arriving as parquet files in ``folder``, oldest first."""
     return (spark.readStream.schema(TWEET_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(folder))
 
 
@@ -46,6 +49,7 @@ def capture_file_stream(spark: SparkSession, folder: str, files_per_batch: int =
     """
     raw = (spark.readStream.option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", files_per_batch)
+           .option("maxFileAge", MAX_FILE_AGE)
            .text(folder))
     return (raw.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
                        F.col("_metadata.file_block_start").alias("_split"),
