@@ -53,6 +53,8 @@ class ItemSearch:
 
     def find(self, text: str) -> list[dict]:
         """The items that occur in ``text``, each with its fewest edits."""
+        if not self.items:
+            return []
         starts: dict[int, set[int]] = defaultdict(set)
         for end, (length, places) in self.automaton.iter(text):
             for number, offset in places:
