@@ -78,7 +78,7 @@ class PieceLattice:
         key = left * len(self.texts) + right
         found = self.neighbours.get(key)
         if found is None:
-            if len(self.neighbours) > 2_000_000:
+            if len(self.neighbours) > 500_000:
                 self.neighbours.clear()
             # A line break is no piece, so the pieces after it are those of the joint text alone.
             text = "\n" + (self.texts[left] + self.texts[right]).replace(SPACE, " ")
@@ -210,7 +210,7 @@ class PieceLattice:
 @lru_cache(maxsize=1)
 def lattice(path: str) -> tuple[PieceLattice, WordTable]:
     pieces = PieceLattice(path)
-    return pieces, WordTable(pieces.units)
+    return pieces, WordTable(pieces.units, limit=400_000)
 
 
 def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:

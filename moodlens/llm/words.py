@@ -80,9 +80,12 @@ class WordTable:
 
     ``compute`` maps a list of new words to (values, lengths): the concatenated
     arrays and the length of each. The table starts anew once it holds ``limit``
-    words, which bounds its memory and changes no result.
+    words, which bounds its memory and changes no result. A worker keeps one table at a
+    time: the first lookup in another one empties it.
     """
 
+    in_use: WordTable | None = None
+
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 700_000):
         self.compute, self.limit = compute, limit
         self._clear()
@@ -95,6 +98,10 @@ class WordTable:
 
     def lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(values, starts, lengths): the array of word i is ``values[starts[i]:starts[i] + lengths[i]]``."""
+        if WordTable.in_use is not self:
+            if WordTable.in_use is not None:
+                WordTable.in_use._clear()
+            WordTable.in_use = self
         new = [w for w in words if w not in self.rows]
         if len(self.rows) + len(new) > self.limit:
             self._clear()
