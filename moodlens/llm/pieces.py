@@ -9,7 +9,8 @@ Giant documents are cut into chunks, whatever stands at the cut. Each chunk give
 own, a max-plus transfer matrix between the states at its two ends: the piece that lies
 across or ends at the cut. The products of these matrices, an associative operation, tell
 the state at every cut, and each chunk is then traced back on its own. No task ever
-holds more than one chunk's lattice.
+holds more than one chunk's lattice. What lies between the first and last free position
+of a chunk, and every document shorter than a chunk, is encoded by the model's library.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -26,14 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from moodlens.llm.words import WordTable, ranges, slices
+from moodlens.llm.words import slices
 from moodlens.session import new_folder
 from moodlens.sources.sinks import materialize
 
 CHUNK = 1 << 15
 SPACE = "▁"
 # A piece holds white space only at its start, or only white space; so none crosses into a new unit.
-UNIT = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIT_START = regex.compile(f"(?<=[^{SPACE}]){SPACE}")
 # The state where no piece binds the next one: at the start of a unit or after an unknown character.
 FREE = -1
@@ -70,8 +69,6 @@ class PieceLattice:
         self.longest = max(map(len, self.begun))
         self.byte_ids = {int(t[3:5], 16): i for i, t in enumerate(self.texts) if self.model.is_byte(i)}
         self.unknown = self.model.unk_id()
-        self.bytes = [bytes([int(t[3:5], 16)]) if self.model.is_byte(i) else t.encode("utf-8") if self.plain[i] else b""
-                      for i, t in enumerate(self.texts)]
         self.neighbours: dict[int, bool] = {}
 
     def joins(self, left: int, right: int) -> bool:
@@ -125,32 +122,11 @@ class PieceLattice:
             position, piece = before, last
         return out[::-1]
 
-    def unit(self, text: str) -> list[int]:
-        """Ids of a text that starts and ends free, such as one unit."""
-        n, get, joins = len(text), self.begun.get, self.joins
-        last, came = [None] * (n + 1), [0] * (n + 1)
-        last[0] = FREE
-        for i in range(n):
-            before = last[i]
-            if before is None:
-                continue
-            if get(text[i], FREE) == FREE:
-                last[i + 1], came[i + 1] = FREE, i
-            for j in range(i + 1, n + 1):
-                piece = get(text[i:j])
-                if piece is None:
-                    break
-                if piece >= 0 and last[j] is None and (before == FREE or joins(before, piece)):
-                    last[j], came[j] = piece, i
-        out: list[int] = []
-        while n:
-            out += [last[n]] if last[n] != FREE else self.spelled(text[came[n]])[::-1]
-            n = came[n]
-        return out[::-1]
-
-    def units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.unit(u) for u in units]
-        return (np.fromiter((i for f in found for i in f), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+    def free(self, text: str) -> list[int]:
+        """Ids of marked text that starts and ends free."""
+        # A line break is no piece, so it keeps the mark that leads every text away from this one.
+        lead = len(self.model.encode("\n"))
+        return self.model.encode("\n" + text.replace(SPACE, " "))[lead:]
 
     def across(self, text: str, cut: int) -> list[State]:
         """All states that the pieces matching ``text`` can give at a cut within it."""
@@ -188,7 +164,7 @@ class PieceLattice:
             return [(FREE, 0)] if ends[len(text)] else []
         return [(piece, j - len(text)) for j in range(len(text), len(ends)) for piece in ends[j]]
 
-    def chunk(self, text: str, after: str, entry: State, end: State, encode) -> list[int]:
+    def chunk(self, text: str, after: str, entry: State, end: State) -> list[int]:
         """Ids of the pieces that start in a chunk, given the states at both ends."""
         starts = [m.start() for m in UNIT_START.finditer(text)]
         out: list[int] = []
@@ -196,32 +172,22 @@ class PieceLattice:
             head = text[:starts[0]]
             ends, piece = self._ends(head, entry)
             out += self.trace(head, ends, len(head), piece)
-            out += encode(text[starts[0]:starts[-1]])
+            out += self.free(text[starts[0]:starts[-1]])
             text, entry = text[starts[-1]:], (FREE, 0)
         free = end == (FREE, 0) and (not after or UNIT_START.match(text[-1:] + after, 1))
         ends = self.forward(text if free else text + after, [entry], len(text))
         position = len(text) + end[1]
         return out + self.trace(text + after, ends, position, next(iter(ends[position])) if free else end[0])
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
 
 @lru_cache(maxsize=1)
-def lattice(path: str) -> tuple[PieceLattice, WordTable]:
-    pieces = PieceLattice(path)
-    return pieces, WordTable(pieces.units, limit=400_000)
+def lattice(path: str) -> PieceLattice:
+    return PieceLattice(path)
 
 
-def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all marked texts in order (white space as ``SPACE``), and the number of each text."""
-    units = [UNIT.findall(t) for t in texts]
-    counts = np.fromiter(map(len, units), np.int64, len(units))
-    coded = pa.array([u for own in units for u in own], pa.string()).dictionary_encode()
-    values, starts, lengths = lattice(path)[1].lookup(coded.dictionary.to_pylist())
-    codes = coded.indices.to_numpy()
-    before = np.concatenate([[0], np.cumsum(lengths[codes])])
-    return values[ranges(starts[codes], lengths[codes])], np.diff(before[np.concatenate([[0], np.cumsum(counts)])])
+@lru_cache(maxsize=1)
+def library(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
 
 
 def marked(text: str | None) -> str:
@@ -230,10 +196,9 @@ def marked(text: str | None) -> str:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=6 << 20):
-        ids, counts = encode_texts([marked(t) for t in batch.column("text").to_pylist()], path)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))],
+    for batch in slices(batches, size=2 << 20):
+        ids = library(path).encode([t or "" for t in batch.column("text").to_pylist()], num_threads=1)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
                                          ["doc_id", "piece_ids"])
 
 
@@ -248,7 +213,7 @@ def _cut(batches: Iterator[pa.RecordBatch], margin: int, chunk: int) -> Iterator
 
 
 def _moves(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    pieces = lattice(path)[0]
+    pieces = lattice(path)
     for batch in batches:
         yield pa.RecordBatch.from_pylist([
             dict(zip(MOVE_COLUMNS.names, (r["row"], r["number"], *a, *b, score))) for r in batch.to_pylist()
@@ -277,10 +242,10 @@ def states_at_cuts(moves: pd.DataFrame) -> pd.DataFrame:
 
 
 def _trace(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    pieces = lattice(path)[0]
+    pieces = lattice(path)
     for batch in batches:
-        ids = [pieces.chunk(r["text"], r["after"], (r["entry"], r["entry_over"]), (r["end"], r["end_over"]),
-                            lambda t: encode_texts([t], path)[0].tolist()) for r in batch.to_pylist()]
+        ids = [pieces.chunk(r["text"], r["after"], (r["entry"], r["entry_over"]), (r["end"], r["end_over"]))
+               for r in batch.to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("number"), pa.array(ids, pa.list_(pa.int32()))],
                                          ["row", "number", "ids"])
 
@@ -297,7 +262,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK) -> DataF
     # Stored, so that a row keeps its number.
     rows = materialize(docs.where(giant).withColumn("row", F.monotonically_increasing_id()), new_folder(spark, "giants"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    margin = lattice(model_path)[0].longest
+    margin = lattice(model_path).longest
     chunks = materialize(rows.select("row", "text").mapInArrow(
         partial(_cut, margin=margin, chunk=chunk), "row bigint, number bigint, before string, text string, after string")
         .repartition(parts, "row", "number"), new_folder(spark, "chunks"))
@@ -312,9 +277,8 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK) -> DataF
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    pieces = lattice(path)[0]
     for batch in batches:
-        texts = [pieces.decode(ids or []) for ids in batch.column("piece_ids").to_pylist()]
+        texts = library(path).decode([ids or [] for ids in batch.column("piece_ids").to_pylist()], num_threads=1)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
 
