@@ -214,7 +214,7 @@ def _cut(batches: Iterator[pa.RecordBatch], margin: int, chunk: int) -> Iterator
 
 def _moves(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     pieces = lattice(path)
-    for batch in batches:
+    for batch in slices(batches, size=1 << 20):
         yield pa.RecordBatch.from_pylist([
             dict(zip(MOVE_COLUMNS.names, (r["row"], r["number"], *a, *b, score))) for r in batch.to_pylist()
             for a, row in pieces.moves(r["before"], r["text"], r["after"]).items() for b, score in row.items()],
@@ -243,7 +243,7 @@ def states_at_cuts(moves: pd.DataFrame) -> pd.DataFrame:
 
 def _trace(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     pieces = lattice(path)
-    for batch in batches:
+    for batch in slices(batches, size=1 << 20):
         ids = [pieces.chunk(r["text"], r["after"], (r["entry"], r["entry_over"]), (r["end"], r["end_over"]))
                for r in batch.to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("number"), pa.array(ids, pa.list_(pa.int32()))],
@@ -277,7 +277,7 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk: int = CHUNK) -> DataF
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "piece_ids", size=1 << 19):
         texts = library(path).decode([ids or [] for ids in batch.column("piece_ids").to_pylist()], num_threads=1)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 

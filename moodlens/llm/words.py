@@ -40,9 +40,11 @@ class WordCodes:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts Arrow batches so that each holds about ``size`` bytes of ``column`` at most, or one row."""
+    """Cuts Arrow batches so that each holds about ``size`` bytes or list items of ``column`` at most, or one row."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(ends):
             before = ends[first - 1] if first else 0
