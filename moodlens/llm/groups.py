@@ -177,11 +177,10 @@ def _verify(batches: Iterator[pa.RecordBatch], matcher: Callable[[list[str]], Ma
             compare, parts = matcher(texts[first:last]), Parts(last - first)
             links = np.zeros(len(own), np.int64)
             for i in range(1, len(own)):
+                # Pairs within a block are compared where it meets itself, and only there.
+                others = np.arange(i) if low[first] == high[first] else np.flatnonzero(block[:i] != block[i])
                 if not count_links:
-                    others = np.flatnonzero(parts.of[:i] != parts.of[i])
-                else:
-                    # Links within a block are counted where it is compared with itself.
-                    others = np.arange(i) if low[first] == high[first] else np.flatnonzero(block[:i] != block[i])
+                    others = others[parts.of[others] != parts.of[i]]
                 if len(others):
                     others = others[compare.matches(i, others, parts.of[others])]
                 if len(others):
