@@ -45,7 +45,8 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     of = np.zeros(0x251, np.int32)
     of[[i for i in range(len(of)) if chr(i).isalpha()]] = OTHER
     of[97:123] = of[65:91] = np.arange(1, 27)
-    for batch in slices(batches):
+    # Counting takes about 30 bytes for every character.
+    for batch in slices(batches, size=1 << 20):
         text = "\n".join(t or "" for t in batch.column("text").to_pylist())
         codes = of[np.minimum(np.frombuffer(f"\n\n{text}\n".encode("utf-32-le"), "<u4"), len(of) - 1)]
         total += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=len(total))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import regex
 
 # Bytes of text handled at once inside a task.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
 # White space as tokenizer patterns see it: the control characters U+001C to U+001F are not.
 ODD_SEPARATORS = "[\x1c-\x1f]"
@@ -88,7 +88,7 @@ class WordTable:
 
     in_use: WordTable | None = None
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 700_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
         self.compute, self.limit = compute, limit
         self._clear()
 
