@@ -25,14 +25,17 @@ LOOK_ALIKES = {
 }
 SEPARATORS = ".-_*~'` "
 SWAP_COST, REPEAT_COST, SEPARATOR_COST = 1.0, 0.5, 0.5
+# Of keeping a space between single letters as the end of a word.
+BOUNDARY_COST = 4.5
 
 # Symbols of the character model: the boundary of a word, a to z, and any other letter.
 SYMBOLS = 28
 OTHER = 27
 
-MARKS = regex.escape("".join(LOOK_ALIKES))
-# A look-alike beside a letter, a letter three times in a row, or letters one by one between separators.
-DISGUISED = regex.compile(rf"\p{{L}}[{MARKS}]+\p{{L}}|^[{MARKS}]\p{{L}}|\p{{L}}[0-9@$|+€£]$|(\p{{L}})\1\1|^\W*\p{{L}}(?:[.\-_*~'` ]\p{{L}}){{2,}}\W*$")
+# Punctuation around a word, which stands for no letter.
+BEFORE, AFTER = ".,;:?\"'()[]{}", ".,;:?!\"'()[]{}"
+# Anything but letters inside a word, or a letter twice in a row.
+DISGUISED = regex.compile(r"\P{L}|(\p{L})\1")
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -72,15 +75,24 @@ class Decoder:
         self.model = model.tolist()
 
     def words(self, word: str) -> list[str]:
-        """The letter runs of a lower-cased word, and the restored word if it looks disguised."""
+        """The letter runs of a lower-cased word, and the restored word if it may be disguised.
+
+        Letters with spaces between them are read as one word, as several, and without the
+        one-letter words they start with, such as ``a`` in ``a l o s e r``.
+        """
         plain = LETTERS.findall(word)
-        if DISGUISED.search(word):
+        word = word.lstrip(BEFORE).rstrip(AFTER)
+        if plain and DISGUISED.search(word):
             plain += LETTERS.findall(self.restore(word))
+            if " " in word:
+                plain += LETTERS.findall(self.restore(word, boundaries=True))
+            while word[1:2] == " " and word[0].isalpha() and self.model[0][symbol(word[0])][0] > 0:
+                word = word[2:]
+                plain += LETTERS.findall(self.restore(word))
         return plain
 
-    def restore(self, word: str) -> str:
-        """The most likely word behind ``word``."""
-        word = word.lstrip(".,;:?\"'()[]{}").rstrip(".,;:?!\"'()[]{}")
+    def restore(self, word: str, boundaries: bool = False) -> str:
+        """The most likely word behind ``word``; with ``boundaries``, a space may end a word."""
         # For the last two symbols and the last character read: the best score and its path, as a linked list.
         states: dict[tuple[int, int, str], tuple[float, tuple | None]] = {(0, 0, ""): (0.0, None)}
         for char in word:
@@ -94,6 +106,8 @@ class Decoder:
             for (a, b, last), (score, path) in states.items():
                 if char in SEPARATORS or not readings:
                     offer((a, b, last), score - SEPARATOR_COST, path)
+                if boundaries and char == " ":
+                    offer((b, 0, char), score - BOUNDARY_COST + self.model[a][b][0], (char, path))
                 for letter, cost in readings:
                     if letter == last:
                         offer((a, b, last), score - cost - REPEAT_COST, path)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from moodlens.llm.deobfuscate import Decoder, character_model
+from moodlens.llm.deobfuscate import LOOK_ALIKES, Decoder, character_model
 from moodlens.llm.words import WordCodes, WordTable, slices, word_codes
 from moodlens.session import new_folder
 from moodlens.sources.sinks import materialize
@@ -41,15 +41,16 @@ def signs(word: str) -> list[str]:
 
 
 def spelled_out(coded: WordCodes) -> list[tuple[int, str]]:
-    """(text, letters) of every run of three or more single letters, such as ``i d i o t``."""
-    single = np.array([len(w) == 1 and w.isalpha() for w in coded.words], bool)[coded.codes]
+    """(text, letters) of every run of three or more single letters or look-alikes, such as ``i d 1 o t``."""
+    single = np.array([len(w) == 1 and (w.isalpha() or w in LOOK_ALIKES) for w in coded.words], bool)[coded.codes]
     text = np.repeat(np.arange(len(coded)), np.diff(coded.starts))
     edge = np.diff(np.concatenate([[0], single.view(np.int8), [0]]))
     out = []
     for first, last in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
         for part in np.split(np.arange(first, last), np.flatnonzero(np.diff(text[first:last])) + 1):
-            if len(part) >= 3:
-                out.append((int(text[part[0]]), " ".join(coded.words[c] for c in coded.codes[part])))
+            letters = [coded.words[c] for c in coded.codes[part]]
+            if len(part) >= 3 and any(map(str.isalpha, letters)):
+                out.append((int(text[part[0]]), " ".join(letters)))
     return out
 
 

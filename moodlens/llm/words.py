@@ -111,7 +111,8 @@ class WordTable:
         if new or self.values is None:
             values, lengths = self.compute(new)
             first = 0 if self.values is None else len(self.values)
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
+            # A word may be given twice, so there can be more arrays than words.
+            self.rows.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
             self.starts = np.concatenate([self.starts, first + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.values = values if self.values is None else np.concatenate([self.values, values])

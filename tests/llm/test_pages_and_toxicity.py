@@ -66,3 +66,19 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert [r.p >= 0.5 for r in sorted(got)] == [False] * 3 + [True] * 3
     nothing = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic").limit(0))
     assert np.isfinite([r.p for r in docs.limit(3).select(nothing.score(F.col("text")).alias("p")).collect()]).all()
+
+
+def test_look_alikes_separators_and_doubled_letters_are_read(spark):
+    # Made-up documents and disguises: four mild insults mark the toxic ones.
+    rng = random.Random(3)
+    plain = "this is a long day and we had a walk near the river with some good food before it got dark in a town".split()
+    insults = ["loser", "moron", "stupid", "idiot"]
+    rows = [(i, " ".join([*rng.choices(plain, k=30), *([insults[i // 4 % 4]] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    clean = " ".join(rng.choices(plain, k=30))
+    harmless = ["", "1 2 3 4 5", "well-known", "at 10:30", "soon!", "a b c"]
+    disguised = ["m.0.r.0.n", "l_0_s_e_r", "s.t.u.p.1.d", "mor.on", "id-iot", "stuupid", "l..o..s..e..r", "l 0 s e r", "such a l o s e r"]
+    probes = [f"{clean} {word}" for word in harmless + disguised]
+    got = spark.createDataFrame(list(enumerate(probes)), "i int, text string").select("i", model.score(F.col("text")).alias("p")).collect()
+    assert [r.p >= 0.5 for r in sorted(got)] == [False] * len(harmless) + [True] * len(disguised)
