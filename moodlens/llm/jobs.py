@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import (decontaminate, fingerprints, html_text, line_dedup, ngram_join, pieces,
+from moodlens.llm import (decontaminate, fingerprints, html_text, line_dedup, manifest, ngram_join, pieces,
                           prefix_counts, token_files, toxicity, web_archive)
 from moodlens.llm.tokenizer import tokenizer_path
 from moodlens.session import new_folder
@@ -89,3 +89,21 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of similar texts."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, checked against texts of which some lost their line breaks.
+
+    The line breaks go from the documents whose id has an even checksum. ``verified`` tells whether
+    the text at hand still leads to the root that the manifest holds.
+    """
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                     F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.record_digest([*fields, F.col("text")]).alias("leaf"),
+                         manifest.record_digest([*fields, altered]).alias("current"))
+    proofs = manifest.with_proofs(leaves, "source", "doc_id", "leaf")
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
+                         manifest.folded(F.col("current"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
