@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import (decontaminate, fingerprints, html_text, line_dedup, manifest, ngram_join, pieces,
+from moodlens.llm import (decontaminate, fingerprints, html_text, language, line_dedup, manifest, ngram_join, pieces,
                           prefix_counts, token_files, toxicity, web_archive)
 from moodlens.llm.tokenizer import tokenizer_path
 from moodlens.session import new_folder
@@ -107,3 +107,11 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proofs.select("doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"),
                          manifest.folded(F.col("current"), F.col("path")).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language that each document's letters point to, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    profiles = language.train_profiles(docs.where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), profiles.predict(F.col("text")).alias("_found")).select(
+        "doc_id", "held_out", F.col("_found.name").alias("lang_pred"), "_found.score")
