@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.llm import (decontaminate, fingerprints, html_text, language, line_dedup, manifest, ngram_join, pieces,
-                          prefix_counts, token_files, toxicity, web_archive)
+from moodlens.llm import (collocations, decontaminate, fingerprints, html_text, language, line_dedup, manifest,
+                          ngram_join, pieces, prefix_counts, token_files, toxicity, web_archive)
 from moodlens.llm.tokenizer import tokenizer_path
 from moodlens.session import new_folder
 from moodlens.sources.tables import read_table
@@ -115,3 +115,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.train_profiles(docs.where(~held_out()))
     return docs.select("doc_id", held_out().alias("held_out"), profiles.predict(F.col("text")).alias("_found")).select(
         "doc_id", "held_out", F.col("_found.name").alias("lang_pred"), "_found.score")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most clearly."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
