@@ -40,6 +40,8 @@ LONGEST = 4
 MIN_COUNT = 30
 # The most frequent words, up to this many, have small numbers; every task holds the list (some 40 MB at most).
 MAX_NUMBERED = 2_000_000
+# Bytes of text whose equal windows are counted together before they leave a task.
+WINDOW_BYTES = 8 << 20
 UNDETERMINED = "und"
 WORD_COLUMNS = [f"w{i + 1}" for i in range(LONGEST)]
 BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -91,7 +93,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _windows(batches: Iterator[pa.RecordBatch], numbered: pa.Array, complete: bool) -> Iterator[pa.RecordBatch]:
     """The distinct windows of each slice with their counts. 0 pads a window."""
-    for batch in slices(batches):
+    for batch in slices(batches, size=WINDOW_BYTES):
         keys, code, pieces = keyed_words(batch)
         numbers = pc.fill_null(pc.add(pc.index_in(keys, value_set=numbered).cast(pa.int64()), 1), 0).to_numpy(zero_copy_only=False)
         if not complete:
@@ -131,14 +133,19 @@ def phrase_counts(docs: DataFrame, numbered: pa.Array, complete: bool, min_count
     """(phrase, n): every phrase of up to four words, as their numbers, that occurs ``min_count`` times."""
     counted = docs.mapInArrow(partial(_windows, numbered=numbered, complete=complete),
                               ", ".join(f"{c} bigint" for c in [*WORD_COLUMNS, "n"]))
-    # Windows that begin alike meet in one task, where the ROLLUP can sum most of their prefixes before it shuffles.
-    longest = counted.repartition("w1", "w2").groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n"))
-    shorter = (longest.rollup(*WORD_COLUMNS[:-1]).agg(F.sum("n").alias("n"))
-               .where(F.col("w1").isNotNull()).withColumn(WORD_COLUMNS[-1], F.lit(None).cast("bigint")))
-    # A phrase that ends in padding is counted as a shorter one.
+    # Windows that begin alike meet in one task and are sorted there. It pads each of them after its longest
+    # frequent beginning, so that few different ones are left to the ROLLUP.
+    longest = (counted.repartition("w1", "w2").groupBy(*WORD_COLUMNS).agg(F.sum("n").alias("n"))
+               .sortWithinPartitions("w1", "w2", "w3")
+               .withColumn("_three", F.sum("n").over(Window.partitionBy("w1", "w2", "w3")))
+               .withColumn("_two", F.sum("n").over(Window.partitionBy("w1", "w2"))))
+    padded = longest.select("w1", "n", *[F.when(F.col(known) >= min_count, F.col(c)).otherwise(0).alias(c)
+                                         for c, known in (("w2", "_two"), ("w3", "_three"), ("w4", "n"))])
+    counts = padded.rollup(*WORD_COLUMNS).agg(F.sum("n").alias("n"))
+    # The last word that the ROLLUP kept. A phrase that ends in padding is counted as a shorter one.
     last = F.coalesce(*reversed(WORD_COLUMNS))
-    both = longest.unionByName(shorter).where((F.col("n") >= min_count) & (last != 0))
-    return both.select(F.array_compact(F.array(*WORD_COLUMNS)).alias("phrase"), "n")
+    return counts.where((F.col("n") >= min_count) & (last != 0)).select(
+        F.array_compact(F.array(*WORD_COLUMNS)).alias("phrase"), "n")
 
 
 def scored_phrases(phrases: DataFrame) -> DataFrame:
