@@ -19,22 +19,29 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlens.functions.text import utc_date
+from moodlens.sources.versioned import read_records
+
 EPOCH = dt.date(1970, 1, 1)
 COMMIT_SCHEMA = "batch date, seq int, version string"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def day_range(ts_col: str, day: dt.date):
-    """``ts_col`` within the UTC day, as a range the parquet scan can prune on."""
-    start = (day - EPOCH).days * MICROS_PER_DAY
+def day_range(ts_col: str, first: dt.date, last: dt.date | None = None):
+    """``ts_col`` within the UTC days from ``first`` to ``last``, as a range the parquet scan can prune on."""
+    start, stop = ((day - EPOCH).days * MICROS_PER_DAY for day in (first, (last or first) + dt.timedelta(days=1)))
     return ((F.col(ts_col) >= F.timestamp_micros(F.lit(start)))
-            & (F.col(ts_col) < F.timestamp_micros(F.lit(start + MICROS_PER_DAY))))
+            & (F.col(ts_col) < F.timestamp_micros(F.lit(stop))))
+
+
+def pending_days(rows: DataFrame, ts_col: str, done: Iterable[dt.date]) -> list[dt.date]:
+    """The UTC days of ``ts_col`` that are not done yet, in order. Only that column is read."""
+    return sorted({r[0] for r in rows.select(utc_date(ts_col)).distinct().collect()} - set(done))
 
 
 class CountStore:
@@ -45,12 +52,7 @@ class CountStore:
         self.path = path
         self.keys = list(keys)
         self.count_col = count_col
-        try:
-            self._commits = [tuple(r) for r in
-                             spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                             .parquet(f"{path}/applied").collect()]
-        except AnalysisException:
-            self._commits = []
+        self._commits = [tuple(r) for r in read_records(spark, f"{path}/applied", COMMIT_SCHEMA)]
 
     @property
     def applied(self) -> set[dt.date]:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlens.operators import evaluation, naive_bayes
+from moodlens.operators.batches import day_range, pending_days
 from moodlens.plans.jobs import KEYS
 from moodlens.plans.warehouse import Warehouse
+from moodlens.sources.tweet_store import TweetStore
 
 # The release that the captures surround: the day on which later tweets begin.
 RELEASE_DAY = dt.date(2026, 3, 12)
@@ -54,3 +56,22 @@ def held_out_evaluation(spark: SparkSession, folder: str, first_test_day: dt.dat
     """How well each labelling rule, learned from earlier days, finds the emoticon labels of later days."""
     wh = Warehouse(spark, folder)
     return evaluation.held_out_evaluation(wh.tweets, wh.lexicon, _before("created_at", first_test_day), wh.output("held-out"))
+
+
+# ---------------------------------------------------------------- stored tweets
+
+
+def store_tweets_by_day(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merges every new capture day, in order, into a table of one row per tweet that is split by posting day.
+
+    The table is kept in ``store``; ``TweetStore(spark, store).read(day)`` reads one posting day.
+    Days that are in it already are skipped and not read.
+    """
+    wh = Warehouse(spark, folder)
+    kept = TweetStore(spark, store or wh.output("tweet-store"))
+    for day in pending_days(wh.tweets, "captured_at", map(dt.date.fromisoformat, kept.batches)):
+        kept.merge(day.isoformat(), wh.tweets.where(day_range("captured_at", day)))
+    stored = kept.read()
+    if stored is None:
+        return wh.tweets.withColumn("day", F.to_date("created_at")).limit(0)
+    return stored.select(*wh.tweets.columns, "day")

@@ -57,3 +57,7 @@ kinds AS (SELECT * FROM (VALUES ('lexicon'), ('agreement'), ('naive_bayes')) r(r
 counts AS (SELECT rule, label, count_if(truth = label) AS a, count_if(found = label) AS p,
     count_if(truth = label AND found = label) AS c FROM kinds LEFT JOIN long USING (rule) GROUP BY rule, label)
 SELECT rule, label, a, p, c, c / nullif(p, 0), c / nullif(a, 0), 2 * c / nullif(a + p, 0) FROM counts"""
+
+STORED_TWEETS = f"""SELECT tweet_id, user_id, created_at, captured_at, lang, region, text,
+  {_UTC_DAY.format(col='created_at')} AS day
+FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY captured_at DESC) AS age FROM tweets_raw) WHERE age = 1"""

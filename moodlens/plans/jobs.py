@@ -448,14 +448,16 @@ def upsert_daily_counts(spark: SparkSession, folder: str, store: str | None = No
     """
     wh = Warehouse(spark, folder)
     counts_store = batches.CountStore(spark, store or wh.output("daily-counts-store"), ["day", "label"])
-    done = sorted(counts_store.applied)
-    tweets = wh.tweets.select("created_at", "captured_at", "text")
+    days = batches.pending_days(wh.tweets, "captured_at", counts_store.applied)
+    # Days that are in the store already are not read: the range reaches the scan.
+    tweets = wh.tweets.select("created_at", "captured_at", "text").where(
+        batches.day_range("captured_at", days[0], days[-1]) if days else F.lit(False))
     labelled = reports.with_day(scoring.sign_labels(tweets, wh.lexicon)).withColumn(
         "batch", utc_date("captured_at"))
-    pending = labelled.where(~F.col("batch").isin(*done)) if done else labelled
+    pending = labelled.where(F.col("batch").isin(*days)) if days else labelled
     per_batch = sinks.materialize(cnt.count_by(pending, ["batch", "day", "label"]),
                                   wh.output("daily-counts-batches"))
-    for day in sorted(r.batch for r in per_batch.select("batch").distinct().collect()):
+    for day in days:
         counts_store.apply(day, per_batch.where(F.col("batch") == F.lit(day)))
     stored = counts_store.table()
     if stored is None:

@@ -286,3 +286,13 @@ HOURLY_SENTIMENT = _with(*_BASE) + """SELECT date_trunc('hour', timezone('UTC',
   count_if(label = 'neutral') AS neutral, count_if(label = 'negative') AS negative,
   count_if(label = 'positive') AS positive
 FROM scored GROUP BY 1"""
+
+
+def hybrid_lines(lines: str) -> str:
+    """Hybrid-rule counts of text lines under model 502, with carriage returns at the end of list entries dropped.
+
+    ``lines`` is a query with a ``line`` column.
+    """
+    plain = _LEXICON.replace("line AS word", "regexp_replace(line, '\\r$', '') AS word")
+    return _with(plain, f"tw AS (SELECT row_number() OVER () AS rid, line AS text FROM ({lines}))", _TOKENS, _SCORED,
+                 _FREQ, _M502) + "SELECT label, bayes_agrees, count(*) AS n FROM hybrid GROUP BY ALL"

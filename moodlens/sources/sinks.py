@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ def write_key_count_lines(counts: DataFrame, key_cols: Sequence[str], path: str,
      .write.mode("errorifexists").text(path))
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Fails if ``path`` exists, before a job spends time on results that it couldn't write there."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    raise FileExistsError(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a written text folder as ``line`` rows."""
     return spark.read.text(path).select(F.col("value").alias("line"))

@@ -104,14 +104,16 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("value").alias("line")).where(visible(F.col("file_name")))
 
 
-def scan_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One row per line of every visible file in a folder: file_name, line_no, line.
 
+    File names are relative to ``root``, by default the folder itself.
+
     The folder is read once and its lines are stored with their split: how files
     are split depends on the executors at hand, so a second read could split them
     differently. ``read_text_lines`` is cheaper where line numbers aren't needed.
     """
-    lines = materialize(split_lines_of(spark.read.option("recursiveFileLookup", "true").text(folder), folder),
+    lines = materialize(split_lines_of(spark.read.option("recursiveFileLookup", "true").text(folder), root or folder),
                         new_folder(spark, "text-lines"))
     offsets = materialize(split_offsets(lines), new_folder(spark, "line-splits"))
     small = offsets.limit(MAX_BROADCAST_SPLITS + 1).count() <= MAX_BROADCAST_SPLITS

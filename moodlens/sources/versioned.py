@@ -12,12 +12,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version bigint, path string"
 
 
+def read_records(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The commit records under ``path``; none if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 class VersionedTable:
     """A table folder of committed versions on shared storage."""
 
@@ -26,11 +36,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = (self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                    .parquet(f"{self.root}/commits").collect())
-        except AnalysisException:
-            return []
+        rows = read_records(self.spark, f"{self.root}/commits", COMMIT_SCHEMA)
         latest: dict[int, str] = {}
         for version, path in sorted((int(r.version), r.path) for r in rows):
             latest[version] = path

@@ -88,3 +88,8 @@ def model_priors(model_runs: DataFrame, freq: DataFrame) -> DataFrame:
 def read_word_freq_files(spark: SparkSession, folder: str) -> DataFrame:
     """(word, freq) from a folder of frequency files, such as a saved model."""
     return word_freq_from_text_lines(scan_text_lines(spark, folder))
+
+
+def read_word_freq_file(spark: SparkSession, path: str) -> DataFrame:
+    """(word, freq) from one frequency file, or from a folder of them."""
+    return word_freq_from_text_lines(scan_text_lines(spark, path, root=path.rstrip("/").rpartition("/")[0]))

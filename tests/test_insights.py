@@ -16,6 +16,7 @@ CASES = [
     ("tweet_word_influence", sql.TWEET_WORD_INFLUENCE),
     ("lexicon_candidates", sql.LEXICON_CANDIDATES),
     ("held_out_evaluation", sql.HELD_OUT_EVALUATION),
+    ("store_tweets_by_day", sql.STORED_TWEETS),
 ]
 
 
