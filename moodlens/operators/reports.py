@@ -194,3 +194,21 @@ def capture_delays(tweets: DataFrame, hours_after_close: int = 24, accuracy: int
                  F.count_if("late").alias("late_rows"))
             .select("day", "n", F.col("_p")[0].alias("p50_delay_s"), F.col("_p")[1].alias("p95_delay_s"),
                     F.col("_p")[2].alias("p99_delay_s"), "max_delay_s", "late_rows"))
+
+
+def lexicon_entry_impact(tweets: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """(word, polarity, n_rows, n_changed, n_reversed) per list entry: what its removal would do to the labels.
+
+    Only list words leave the tweets, and a tweet's words stay in one task, where they give its score. Entries
+    that never occur have zeros. A word on both lists has two entries, each removed alone.
+    """
+    hits = (tokenize(tweets.withColumn("_row", F.monotonically_increasing_id()), ["_row"], text_col)
+            .join(lexicon.join_side(), "word").repartition("_row").groupBy("_row", "word", "polarity").agg(F.count("*").alias("_n")))
+    effect = F.when(F.col("polarity") == POSITIVE, F.col("_n")).otherwise(-F.col("_n"))
+    scored = hits.withColumn("_effect", effect).withColumn("_score", F.sum("_effect").over(Window.partitionBy("_row")))
+    before, after = F.signum("_score"), F.signum(F.col("_score") - F.col("_effect"))
+    counts = scored.groupBy("word", "polarity").agg(F.count("*").alias("n_rows"), F.count_if(before != after).alias("n_changed"),
+                                                    F.count_if(before * after < 0).alias("n_reversed"))
+    return (lexicon.entries.join(counts, ["word", "polarity"], "left")
+            .select("word", "polarity", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                          for c in ("n_rows", "n_changed", "n_reversed")]))

@@ -10,10 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlens.operators import evaluation, naive_bayes
+from moodlens.operators import authors, evaluation, market, naive_bayes, phrases, reports, shifts
 from moodlens.operators.batches import day_range, pending_days
+from moodlens.operators.scoring import sign_labels
+from moodlens.plans import jobs
 from moodlens.plans.jobs import KEYS
 from moodlens.plans.warehouse import Warehouse
+from moodlens.sources.sinks import materialize
+from moodlens.sources.tables import MARKET_SHARES
 from moodlens.sources.tweet_store import TweetStore
 
 # The release that the captures surround: the day on which later tweets begin.
@@ -75,3 +79,60 @@ def store_tweets_by_day(spark: SparkSession, folder: str, store: str | None = No
     if stored is None:
         return wh.tweets.withColumn("day", F.to_date("created_at")).limit(0)
     return stored.select(*wh.tweets.columns, "day")
+
+
+# ---------------------------------------------------------------- authors
+
+
+def _unique_labelled(wh: Warehouse) -> DataFrame:
+    """(tweet_id, user_id, created_at, label): one row per tweet, from its latest capture."""
+    # Labels come first, so that no text is shuffled.
+    labelled = sign_labels(wh.tweets.select("tweet_id", "user_id", "created_at", "captured_at", "text"), wh.lexicon)
+    return reports.latest_captures(labelled.drop("text")).drop("captured_at")
+
+
+def author_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every author's tweets split into sessions, with the change of sentiment within each."""
+    return authors.author_sessions(_unique_labelled(Warehouse(spark, folder)))
+
+
+def author_opinion_change(spark: SparkSession, folder: str, release: dt.date = RELEASE_DAY) -> DataFrame:
+    """How many authors held each opinion before the release and each opinion after it."""
+    return authors.opinion_changes(_unique_labelled(Warehouse(spark, folder)), _before("created_at", release))
+
+
+# ---------------------------------------------------------------- words and times
+
+
+def keyword_phrases(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
+    """The two-word phrases around opinion words that belong together most clearly, per side."""
+    wh = Warehouse(spark, folder)
+    return phrases.keyword_phrases(wh.tweets, wh.lexicon, top)
+
+
+def lexicon_entry_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word-list entry, how many tweets would change their label without it."""
+    wh = Warehouse(spark, folder)
+    return reports.lexicon_entry_impact(wh.tweets.select("text"), wh.lexicon)
+
+
+def sentiment_shift_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours at which sentiment shifts lastingly, over all tweets and per region."""
+    wh = Warehouse(spark, folder)
+    return shifts.sentiment_shift_points(sign_labels(wh.tweets.select("created_at", "region", "text"), wh.lexicon))
+
+
+# ---------------------------------------------------------------- market shares
+
+
+def market_share_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each firm's market share follows the sentiment gap, on the same day and up to three days later."""
+    return market.share_correlation(Warehouse(spark, folder).table(MARKET_SHARES), jobs.sentiment_gap(spark, folder))
+
+
+def market_share_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unreported market share predicted from the firm's history and the daily sentiment gap."""
+    wh = Warehouse(spark, folder)
+    # The forecast reads the few daily gaps several times.
+    gaps = materialize(jobs.sentiment_gap(spark, folder), wh.output("daily-gaps"))
+    return market.predict_shares(wh.table(MARKET_SHARES), gaps)

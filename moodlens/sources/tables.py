@@ -10,6 +10,7 @@ LEXICON_LINES = "lexicon_lines"
 MODEL_LINES = "model_lines"
 MODEL_RUNS = "model_runs"
 REGION_SLOTS = "region_slots"
+MARKET_SHARES = "market_shares"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 
 import duckdb
 
-TABLES = ("tweets_raw", "lexicon_lines", "model_lines", "model_runs", "region_slots", "capture_files")
+TABLES = ("tweets_raw", "lexicon_lines", "model_lines", "model_runs", "region_slots", "capture_files",
+          "market_shares")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -17,6 +17,11 @@ CASES = [
     ("lexicon_candidates", sql.LEXICON_CANDIDATES),
     ("held_out_evaluation", sql.HELD_OUT_EVALUATION),
     ("store_tweets_by_day", sql.STORED_TWEETS),
+    ("author_sessions", sql.AUTHOR_SESSIONS),
+    ("author_opinion_change", sql.AUTHOR_OPINION_CHANGE),
+    ("keyword_phrases", sql.KEYWORD_PHRASES),
+    ("lexicon_entry_impact", sql.LEXICON_ENTRY_IMPACT),
+    ("market_share_correlation", sql.MARKET_SHARE_CORRELATION),
 ]
 
 
