@@ -13,8 +13,7 @@ without negative training tweets, log odds are NULL.
 The model is a stored table with a row per word, which may hold far more words than a plan or a
 driver should. Scoring therefore explodes the tweets into tokens and joins them to it; Spark
 broadcasts the table where it is small. A tweet's tokens are summed where they were read, before
-they are shuffled. Weights are summed as whole numbers of 2^-40, so the order in which they arrive
-cannot change a result: equal tweets always get equal scores.
+they are shuffled, in a way that does not depend on the order: equal tweets always get equal scores.
 """
 
 from __future__ import annotations
@@ -26,15 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlens.functions.labels import BAYES_MARGIN, NEGATIVE, NEUTRAL, POSITIVE
+from moodlens.functions.sums import from_units, in_units
 from moodlens.functions.text import NEGATIVE_EMOTICONS, POSITIVE_EMOTICONS, emoticon_label, tokens
 from moodlens.operators.scoring import lexicon_score
 from moodlens.session import new_folder
 from moodlens.sources.lexicon import Lexicon
 from moodlens.sources.sinks import materialize
 
-# Weights are summed in units of 2^-40: about 12 decimals, for up to 300,000 words a tweet.
-UNITS = float(1 << 40)
-
 
 def words(text: str | Column) -> Column:
     """The tokens of a text that hold none of the emoticons."""
@@ -105,10 +102,9 @@ def _tokens_of_rows(tweets: DataFrame, keep: Sequence[str], text_col: str) -> Da
 
 def log_odds(tweets: DataFrame, model: NaiveBayes, keep: Sequence[str], text_col: str = "text") -> DataFrame:
     """(keep..., log_odds) of every row. Keep narrow columns only: each word carries them."""
-    units = F.round(F.col("weight") * UNITS).cast("bigint")
     summed = (_tokens_of_rows(tweets, keep, text_col).join(model.words.select("word", "weight"), "word", "left")
-              .groupBy("_row", *keep).agg(F.sum(units).alias("_units")))
-    return summed.select(*keep, (model.prior + F.coalesce("_units", F.lit(0)) / F.lit(UNITS)).alias("log_odds"))
+              .groupBy("_row", *keep).agg(F.sum(in_units(F.col("weight"))).alias("_units")))
+    return summed.select(*keep, (model.prior + from_units(F.coalesce("_units", F.lit(0)))).alias("log_odds"))
 
 
 def agreed_label(score: Column, odds: Column) -> Column:
@@ -135,8 +131,7 @@ def word_influence_by_tweet(tweets: DataFrame, model: NaiveBayes, keep: Sequence
                .groupBy("_row", *keep, "word").agg(F.count("*").alias("n"))
                .join(model.words.select("word", F.col("weight").alias("_one")), "word")
                .withColumn("weight", F.col("n") * F.col("_one")))
-    size = F.round(F.abs("weight") * UNITS).cast("bigint")
-    total = F.sum(size).over(Window.partitionBy("_row")) / F.lit(UNITS)
+    total = from_units(F.sum(in_units(F.abs("weight"))).over(Window.partitionBy("_row")))
     return counted.withColumn("influence_pct", F.try_divide(100 * F.abs("weight"), total)).select(
         *keep, "word", "n", "weight", "influence_pct")
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from moodlens.functions.constants import MAX_INLINE_ENTRIES, bucket_count, lookup_sql, raw_literals
 from moodlens.functions.labels import BAYES_MARGIN, NEGATIVE, NEUTRAL, POSITIVE
+from moodlens.functions.sums import from_units, in_units
 from moodlens.functions.text import pieces, sign_label
 from moodlens.session import new_folder
 from moodlens.sources.lexicon import Lexicon
@@ -217,8 +218,8 @@ def _scores_by_join(tweets: DataFrame, lexicon: Lexicon, model: BayesModel | Non
         hits = hits.join(model.freq.select("word", "freq"), "word", "left")
         for pol, n_c, name in ((POSITIVE, model.n_pos, "_sum_pos"), (NEGATIVE, model.n_neg, "_sum_neg")):
             mine = (F.col("polarity") == pol) & F.col("freq").isNotNull()
-            aggs.append(F.sum(F.when(mine & (F.col("freq") > 0),
-                                     F.log(F.col("freq") / F.lit(float(max(n_c, 1)))))).alias(name))
+            factor = F.log(F.col("freq") / F.lit(float(max(n_c, 1))))
+            aggs.append(from_units(F.sum(F.when(mine & (F.col("freq") > 0), in_units(factor)))).alias(name))
             aggs.append(F.max(mine & (F.col("freq") == 0)).alias(name + "_zero"))
     per_row = hits.groupBy("_row").agg(*aggs)
     out = keyed.join(per_row, "_row", "left")

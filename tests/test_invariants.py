@@ -142,3 +142,15 @@ def test_days_do_not_depend_on_session_time_zone(spark, tiny_dir):
     assert after == before
     assert delays == sorted(map(tuple, jobs.capture_delay_by_day(spark, tiny_dir).select("day", "n", "late_rows")
                                 .collect()))
+
+
+def test_equal_tweets_get_equal_scores_past_the_inline_bound(spark, tiny_dir, monkeypatch):
+    from moodlens.functions import constants
+    from moodlens.operators.scoring import bayes_scores
+    from moodlens.plans.warehouse import Warehouse
+    monkeypatch.setattr(constants, "MAX_INLINE_ENTRIES", 0)
+    wh = Warehouse(spark, tiny_dir)
+    long = wh.tweets.orderBy(F.desc(F.length("text"))).select("text").limit(40)
+    copies = long.join(spark.range(9).withColumnRenamed("id", "copy")).repartition(7, "copy").select("text")
+    found = bayes_scores(copies, wh.lexicon, wh.model()).groupBy("text").agg(F.count_distinct("log_pos", "log_neg").alias("n"))
+    assert {r.n for r in found.collect()} == {1}
