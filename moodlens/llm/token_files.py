@@ -62,16 +62,23 @@ def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.nd
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """The documents' ids, and at the end of each task one row with the number of times it saw each id."""
+    names, total = ["doc_id", "n_tokens", "ids", "seen"], np.zeros(0, "<i8")
     for batch in slices(batches):
         ids, counts = encode_texts(batch.column("text"), path)
         ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+        seen = np.bincount(ids, minlength=len(total))
+        seen[:len(total)] += total
+        total = seen
         counts = counts + 1
         ends = np.cumsum(counts)
         small = ids.astype("<u2") if ids.max(initial=0) < 1 << 16 else ids
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(counts, pa.int64()),
-             pa.array([small[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary())],
-            ["doc_id", "n_tokens", "ids"])
+             pa.array([small[a:b].tobytes() for a, b in zip(ends - counts, ends)], pa.binary()),
+             pa.nulls(len(batch), pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([pa.array([None], kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+                                     + [pa.array([total.astype("<i8").tobytes()], pa.binary())], names)
 
 
 def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -83,13 +90,11 @@ def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in slices(batches, "ids"):
-        seen = np.bincount(_ids(batch)[0], minlength=len(total))
-        seen[:len(total)] += total
-        total = seen
-    found = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
+    for batch in batches:
+        for seen in batch.column("seen").to_pylist():
+            total = np.frombuffer(seen, "<i8")
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
 
 def _pack_rows(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -112,11 +117,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     first; rows that repeat a ``doc_id`` are all kept. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    encoded = materialize(
+    stored = materialize(
         docs.select("doc_id", "text").mapInArrow(partial(_encode, path=tokenizer_path, end_id=end_id),
-                                                 "doc_id bigint, n_tokens bigint, ids binary"),
+                                                 "doc_id bigint, n_tokens bigint, ids binary, seen binary"),
         new_folder(spark, "token-ids"))
-    counts = (encoded.select("n_tokens", "ids").mapInArrow(_count_ids, "id bigint, n bigint")
+    encoded = stored.where("seen IS NULL").drop("seen")
+    counts = (stored.where("seen IS NOT NULL").select("seen").mapInArrow(_count_ids, "id bigint, n bigint")
               .groupBy("id").agg(F.sum("n").alias("n")).collect())
     if len(counts) > MAX_VOCABULARY:
         raise ValueError(f"more than {MAX_VOCABULARY} distinct token ids")
