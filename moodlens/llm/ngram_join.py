@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlens.llm.groups import (broadcast_if_small, bucket_links, connected_components,
@@ -125,60 +125,79 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(bands + signature[:, i::BAND_WIDTH].astype(np.uint64) + np.arange(BANDS, dtype=np.uint64))
         sketch = signature[:, :SKETCH].astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(text_ids(hashes, counts)),
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(text_ids(hashes, counts)),
              pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()),
                                       pa.array(bands.reshape(-1).view(np.int64))),
              pa.array([s.tobytes() for s in sketch], pa.binary())],
-            ["doc_id", "text_id", "bands", "sketch"])
+            ["doc_id", "text_key", "text_id", "bands", "sketch"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, class_id, n_links, n_copies) for every (doc_id, text) row.
+def _same_row(left: DataFrame, right: DataFrame) -> Column:
+    """Ids alone may repeat or be null, so a row is known by its id and its text."""
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
 
-    A class holds the documents that are connected by links; ``class_id`` is its
-    smallest ``doc_id``. ``n_links`` is the number of other texts, different from the
-    document's own, that are similar to it; ``n_copies`` the number of rows with the
-    same shingles, itself included. Texts without words, null ones among them, are
-    copies of each other. Repeated rows stay and count as copies; a null ``doc_id`` is
-    kept and names a class only if no other member has an id.
-    """
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, class_id, n_links, n_copies, kept) of every row; ``kept`` marks one text of each class."""
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    signed = materialize(docs.mapInArrow(_sign, "doc_id bigint, text_id bigint, bands array<bigint>, sketch binary"),
+    docs = _with_key(docs)
+    signed = materialize(docs.mapInArrow(_sign, "doc_id bigint, text_key bigint, text_id bigint, bands array<bigint>, sketch binary"),
                          new_folder(spark, "signatures"))
     entries = (signed.select("text_id", "bands", "sketch").dropDuplicates(["text_id"])
                .select(F.col("text_id").alias("id"), "sketch", F.explode("bands").alias("bucket")))
     candidates = connected_components(bucket_links(entries, sketches_alike))
+    # Rows without an id come last, so that they name a class only if no other member has one.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
 
     def with_text(members: DataFrame) -> DataFrame:
         # One document for each text.
         chosen = materialize(
             signed.join(broadcast_if_small(members.select(F.col("id").alias("text_id"))), "text_id", "left_semi")
-            .groupBy(F.col("text_id").alias("id")).agg(F.min("doc_id").alias("doc_id")),
+            .groupBy(F.col("text_id").alias("id")).agg(F.min(place).alias("at")).select("id", "at.doc_id", "at.text_key"),
             new_folder(spark, "chosen"))
-        texts = docs.join(broadcast_if_small(chosen), "doc_id").dropDuplicates(["id"])
-        return members.join(texts.select("id", "text"), "id")
+        chosen = broadcast_if_small(chosen)
+        texts = docs.join(chosen, _same_row(docs, chosen)).select("id", "text").dropDuplicates(["id"])
+        return members.join(texts, "id")
 
     groups = materialize(verified_groups(candidates, with_text, ShingleMatcher, count_links=True),
                          new_folder(spark, "groups"))
-    texts = signed.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")).join(
+    texts = signed.groupBy("text_id").agg(F.min(place).alias("first"), F.count("*").alias("n_copies")).join(
         groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
         "text_id", "first", "n_copies", F.coalesce("component", "text_id").alias("component"),
         F.coalesce("links", F.lit(0)).alias("n_links"))
     texts = materialize(texts, new_folder(spark, "texts"))
-    classes = texts.groupBy("component").agg(F.min("first").alias("class_id"))
-    named = texts.join(classes, "component").select("text_id", "class_id", "n_links", "n_copies")
-    return signed.select("doc_id", "text_id").join(named, "text_id").select("doc_id", "class_id", "n_links", "n_copies")
+    classes = texts.groupBy("component").agg(F.min("first").alias("class"))
+    named = texts.join(classes, "component").select("text_id", "class", "n_links", "n_copies")
+    return signed.select("doc_id", "text_key", "text_id").join(named, "text_id").select(
+        "doc_id", "text_key", F.col("class.doc_id").alias("class_id"), "n_links", "n_copies", (place == F.col("class")).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, class_id, n_links, n_copies) for every (doc_id, text) row.
+
+    A class holds the documents that are connected by links; ``class_id`` is its
+    smallest ``doc_id``. ``n_links`` is the number of other texts, different from the
+    document's own, that are similar to it; ``n_copies`` the number of rows with the
+    same shingles, itself included. Texts without words, null ones among them, are
+    copies of each other. Repeated rows stay and count as copies; a null ``doc_id`` is
+    kept and names a class only if no other member has an id.
+    """
+    return _classes(docs).select("doc_id", "class_id", "n_links", "n_copies")
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their class of near duplicates, with all their columns.
+    """The rows of ``docs``, with all their columns, of which one stays for each class of near duplicates.
 
-    Of rows that repeat the same ``doc_id``, one stays. Rows without a ``doc_id`` stay.
+    It is the one with the smallest ``doc_id``. Different texts with the same ``doc_id`` are different
+    documents, as are those without one. Of rows that repeat both id and text, one stays.
     """
-    found = near_duplicates(docs)
-    dropped = materialize(found.where("doc_id <> class_id").select("doc_id").distinct(),
+    dropped = materialize(_classes(docs).where(~F.col("kept")).select("doc_id", "text_key").distinct(),
                           new_folder(docs.sparkSession, "near-duplicates"))
-    return docs.where("doc_id is null").unionByName(
-        docs.where("doc_id is not null").join(broadcast_if_small(dropped), "doc_id", "left_anti")
-        .dropDuplicates(["doc_id"]).select(docs.columns))
+    dropped = broadcast_if_small(dropped)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    return (rows.join(dropped, _same_row(rows, dropped), "left_anti").dropDuplicates(["doc_id", "text_key"])
+            .select("row.*"))
