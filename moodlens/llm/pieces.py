@@ -16,7 +16,7 @@ of a chunk, and every document shorter than a chunk, is encoded by the model's l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate
 
 import pandas as pd
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from moodlens.llm.memory import kept_for_stage
 from moodlens.llm.words import slices
 from moodlens.session import new_folder
 from moodlens.sources.sinks import materialize
@@ -180,14 +181,12 @@ class PieceLattice:
         return out + self.trace(text + after, ends, position, next(iter(ends[position])) if free else end[0])
 
 
-@lru_cache(maxsize=1)
 def lattice(path: str) -> PieceLattice:
-    return PieceLattice(path)
+    return kept_for_stage(("lattice", path), lambda: PieceLattice(path))
 
 
-@lru_cache(maxsize=1)
 def library(path: str) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_file=path)
+    return kept_for_stage(("library", path), lambda: SentencePieceProcessor(model_file=path))
 
 
 def marked(text: str | None) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from moodlens.llm.deobfuscate import LOOK_ALIKES, Decoder, character_model
+from moodlens.llm.memory import kept_for_stage
 from moodlens.llm.words import WordCodes, WordTable, slices, word_codes
 from moodlens.session import new_folder
 from moodlens.sources.sinks import materialize
@@ -33,6 +34,8 @@ STEMS = (4, 5, 6, 7)
 MAX_SIGNS = 20_000
 MIN_SCORE, MIN_ODDS, MIN_DOCUMENTS = 4.0, 1.5, 3
 CLEAR = 2.0
+# Single letters read together: two steps at a time.
+RUN_STEP = 32
 
 
 def signs(word: str) -> list[str]:
@@ -48,9 +51,11 @@ def spelled_out(coded: WordCodes) -> list[tuple[int, str]]:
     out = []
     for first, last in zip(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)):
         for part in np.split(np.arange(first, last), np.flatnonzero(np.diff(text[first:last])) + 1):
-            letters = [coded.words[c] for c in coded.codes[part]]
-            if len(part) >= 3 and any(map(str.isalpha, letters)):
-                out.append((int(text[part[0]]), " ".join(letters)))
+            # Long runs are read in overlapping parts, each longer than any word, so that the work grows with the run.
+            for start in range(0, max(len(part) - RUN_STEP, 1), RUN_STEP):
+                letters = [coded.words[c] for c in coded.codes[part[start:start + 2 * RUN_STEP]]]
+                if len(letters) >= 3 and any(map(str.isalpha, letters)):
+                    out.append((int(text[part[0]]), " ".join(letters)))
     return out
 
 
@@ -71,11 +76,9 @@ class ToxicityModel:
 
     def inputs(self, texts: pa.Array) -> np.ndarray:
         """One row per text: how strong, how many, how dense its signs are."""
-        if _tables.get("key") != self.key:
-            decoder = Decoder(self.characters)
-            _tables.update(key=self.key, table=WordTable(partial(self.word_odds, decoder)))
         coded = word_codes(texts)
-        table: WordTable = _tables["table"]
+        table: WordTable = kept_for_stage(("toxicity", self.key), lambda: WordTable(
+            partial(self.word_odds, Decoder(self.characters))))
         values, starts, _ = table.lookup(coded.words)
         odds = np.append(values[starts][coded.codes], 0.0)
         counts = np.diff(coded.starts)
@@ -106,10 +109,6 @@ class ToxicityModel:
         return toxicity(text)
 
 
-# The word table of the model last used by this Python worker.
-_tables: dict = {}
-
-
 def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from moodlens.llm.memory import enter_stage
+
 # Bytes of text handled at once inside a task.
 SLICE_BYTES = 4 << 20
 
@@ -41,6 +43,7 @@ class WordCodes:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts Arrow batches so that each holds about ``size`` bytes or list items of ``column`` at most, or one row."""
+    enter_stage()
     for batch in batches:
         values = batch.column(column)
         lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
