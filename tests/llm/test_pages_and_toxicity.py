@@ -82,3 +82,19 @@ def test_look_alikes_separators_and_doubled_letters_are_read(spark):
     probes = [f"{clean} {word}" for word in harmless + disguised]
     got = spark.createDataFrame(list(enumerate(probes)), "i int, text string").select("i", model.score(F.col("text")).alias("p")).collect()
     assert [r.p >= 0.5 for r in sorted(got)] == [False] * len(harmless) + [True] * len(disguised)
+
+
+def test_long_runs_of_single_letters_take_linear_time():
+    import time
+
+    import pyarrow as pa
+
+    from moodlens.llm.toxicity import spelled_out
+    from moodlens.llm.words import word_codes
+
+    # Made up for the test: a mild insult spelled out within a long run of letters.
+    coded = word_codes(pa.array(["x y " * 20_000 + "l o s e r" + " q" * 40_000, "a b", "i d 1 o t"]))
+    began = time.time()
+    runs = spelled_out(coded)
+    assert time.time() - began < 20 and any("l o s e r" in letters for text, letters in runs if text == 0)
+    assert max(len(letters) for _, letters in runs) < 200 and (2, "i d 1 o t") in runs and all(text != 1 for text, _ in runs)
