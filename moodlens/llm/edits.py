@@ -70,3 +70,27 @@ def edit_distance(a: str, b: str) -> int:
     a, b = a[start:], b[start:]
     end = common_start(a[::-1], b[::-1])
     return Pattern(a[:len(a) - end]).distance(b[:len(b) - end])
+
+
+# Characters that two texts must share in the middle to be compared in halves, and texts short enough to be compared whole.
+ANCHOR, WHOLE = 12, 40
+
+
+def aligned_edits(a: str, b: str, most: int) -> int:
+    """Edits of one way to turn ``a`` into ``b``, at least their edit distance: cuts both where they share a run of characters."""
+    start = common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = common_start(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if min(len(a), len(b)) > WHOLE:
+        for cut in (len(a) // 2, len(a) // 3, 2 * len(a) // 3):
+            at = b.find(a[cut:cut + ANCHOR], max(0, cut - most), cut + most + ANCHOR)
+            if at >= 0:
+                left = aligned_edits(a[:cut], b[:at], most)
+                return left if left > most else left + aligned_edits(a[cut:], b[at:], most)
+    return Pattern(a).distance(b)
+
+
+def edits_at_most(a: str, b: str, most: int) -> bool:
+    """Whether the edit distance of two texts is ``most`` or less."""
+    return abs(len(a) - len(b)) <= most and (aligned_edits(a, b, most) <= most or edit_distance(a, b) <= most)

@@ -26,10 +26,6 @@ from moodlens.sources.sinks import materialize
 BLOCK = 1000
 # Buckets of up to so many items are first searched for any alike pair, all at once.
 NEIGHBOURS = 32
-# The distance of items that are not alike.
-FAR = 1000
-# Nearest items that each item is compared with, besides those that connect the bucket.
-LINKS = 3
 # Rows of two 64-bit columns that are broadcast at most: about 32 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -126,57 +122,6 @@ def _links(batches: Iterator[pa.RecordBatch], alike: Callable[[np.ndarray, np.nd
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
 
 
-def _nearest(batches: Iterator[pa.RecordBatch], distance: Callable[[np.ndarray, np.ndarray], np.ndarray]
-             ) -> Iterator[pa.RecordBatch]:
-    for table in runs(batches, ["bucket"]):
-        bounds = group_bounds(table, ["bucket"])
-        ids = table.column("id").to_numpy()
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(table), -1)
-        sizes = np.diff(bounds)
-        bucket = np.repeat(np.arange(len(sizes)), sizes)
-        # Buckets of two, the most common ones, and the search for small ones without any pair, take all at once.
-        hit = sizes > NEIGHBOURS
-        for ahead in range(1, min(NEIGHBOURS, int(sizes.max()))):
-            at = np.flatnonzero(bucket[ahead:] == bucket[:-ahead])
-            hit[bucket[at[distance(sketches[at], sketches[at + ahead]) < FAR]]] = True
-        pairs = hit & (sizes == 2)
-        left, right = [bounds[:-1][pairs]], [bounds[:-1][pairs] + 1]
-        for first, last in zip(bounds[:-1][hit & ~pairs], bounds[1:][hit & ~pairs]):
-            group = sketches[first:last]
-            # Prim's algorithm: the item nearest to those in the tree joins it next.
-            nearest, parent = np.full(len(group), FAR), np.zeros(len(group), np.int64)
-            waiting, item = np.ones(len(group), bool), 0
-            for _ in range(len(group)):
-                waiting[item] = False
-                from_item = distance(group, group[item])
-                from_item[item] = FAR
-                # The nearest item of all may be unlike after all, so each item gets more than one link.
-                near = np.argpartition(from_item, LINKS)[:LINKS] if len(group) > LINKS else np.arange(len(group))
-                near = near[from_item[near] < FAR]
-                left.append(np.full(len(near), first + item))
-                right.append(first + near)
-                closer = waiting & (from_item < nearest)
-                nearest[closer], parent[closer] = from_item[closer], item
-                item = int(np.where(waiting, nearest, FAR + 1).argmin())
-                if waiting[item] and nearest[item] < FAR:
-                    left.append(np.array([first + item]))
-                    right.append(np.array([first + parent[item]]))
-        a, b = ids[np.concatenate(left)], ids[np.concatenate(right)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
-
-
-def nearest_links(rows: DataFrame, distance: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Links (a, b), a > b, that connect the items of every bucket by their shortest distances, and a few more.
-
-    ``distance`` compares arrays of sketches row by row and gives ``FAR`` for items that can't be similar. Of
-    two similar items, either their own link is among these or a chain of links that are no longer. So each
-    link can be verified alone before it connects anything, and the links grow with the items, not with their pairs.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.select("bucket", "id", "sketch").repartition(parts, "bucket").sortWithinPartitions("bucket", "id")
-            .mapInArrow(partial(_nearest, distance=distance), "a bigint, b bigint").where("a > b").distinct())
-
-
 def bucket_links(rows: DataFrame, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """Links (a, b), a > b, that connect the alike items of every bucket.
 
