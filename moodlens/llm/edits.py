@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 
 class Pattern:
     """A pattern prepared for comparison with many texts."""
@@ -91,6 +93,18 @@ def aligned_edits(a: str, b: str, most: int) -> int:
     return Pattern(a).distance(b)
 
 
+def triple_counts(text: str) -> np.ndarray:
+    """How often each run of three characters occurs, by a hash of ten bits."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.bincount((codes[:-2] * 961 + codes[1:-1] * 31 + codes[2:]) & 1023, minlength=1024)
+
+
 def edits_at_most(a: str, b: str, most: int) -> bool:
     """Whether the edit distance of two texts is ``most`` or less."""
-    return abs(len(a) - len(b)) <= most and (aligned_edits(a, b, most) <= most or edit_distance(a, b) <= most)
+    if abs(len(a) - len(b)) > most:
+        return False
+    # One edit changes three runs of three characters at most, so near texts share the rest.
+    shared = max(len(a), len(b)) - 2 - 3 * most
+    if shared > 0 and min(len(a), len(b)) > 2 and np.minimum(triple_counts(a), triple_counts(b)).sum() < shared:
+        return False
+    return aligned_edits(a, b, most) <= most or edit_distance(a, b) <= most
