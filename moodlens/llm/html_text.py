@@ -135,8 +135,8 @@ class PageTree(HTMLParser):
         for node in range(len(self.tags) - 1, 0, -1):
             whole[self.parents[node]] += whole[node]
             linked[self.parents[node]] += linked[node]
-        return [(f"tag {tag}", f"name {hint}",
-                 "links " + ("none" if not all_text else str(round(3 * link / all_text))),
+        # Lists are menus if they are made of links, and part of the text if not, so tag and links speak together.
+        return [(f"tag {tag}, links " + ("none" if not all_text else str(round(3 * link / all_text))), f"name {hint}",
                  "text " + ("none" if not own else "short" if own < 30 else "some" if own < 150 else "long"),
                  f"sentence {last in SENTENCE_END if last else None}")
                 for tag, hint, all_text, link, own, last in

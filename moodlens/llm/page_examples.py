@@ -29,21 +29,40 @@ def _sentence(random: Random, words: int) -> str:
     return " ".join("x" * random.randint(1, 9) for _ in range(words)).capitalize() + "."
 
 
+def _list(random: Random) -> str:
+    """A list, table or caption within the main text; most have a few words per item and no full stops."""
+    item = lambda: _sentence(random, random.choice([1, 1, 2, 3, 5, 15]))[:-1]
+    n = random.randint(2, 8)
+    kind = random.choice(["ul", "ul", "ol", "ol", "ol", "table", "dl", "figure"])
+    if kind == "table":
+        inner = "".join(f"<tr data-main><td data-main>{item()}</td><td data-main>{item()}</td></tr>" for _ in range(n))
+    elif kind == "dl":
+        inner = "".join(f"<dt data-main>{item()}</dt><dd data-main>{item()}</dd>" for _ in range(n))
+    elif kind == "figure":
+        inner = f"<img><figcaption data-main>{item()}</figcaption>"
+    else:
+        inner = "".join(f"<li data-main>{item()}</li>" for _ in range(n))
+    return f"<{kind} data-main>{inner}</{kind}>"
+
+
 def _main(random: Random) -> str:
     tag = random.choice(MAIN_CONTAINERS)
     parts = ["<h1 data-main>" + _sentence(random, 6)[:-1] + "</h1>"] if random.random() < 0.8 else []
+    # Some texts are a long row of short paragraphs.
+    if random.random() < 0.15:
+        parts += [f"<p data-main>{_sentence(random, random.randint(1, 5))}</p>" for _ in range(random.randint(10, 50))]
     for _ in range(random.choice([0, 1, 2, 4, 8, 15])):
         kind = random.random()
         text = _sentence(random, random.choice([1, 2, 5, 15, 40, 90]))
         text = text[:-1] if random.random() < 0.3 else text
         if kind < 0.75:
             parts.append(f"<p data-main>{text}</p>")
-        elif kind < 0.8:
+        elif kind < 0.78:
             parts.append(f"<p data-main>{text} <a href=x>{_sentence(random, 2)}</a> {text}</p>")
-        elif kind < 0.85:
+        elif kind < 0.81:
             parts.append(f"<h2 data-main>{_sentence(random, 4)[:-1]}</h2>")
         elif kind < 0.9:
-            parts.append(f"<ul data-main><li data-main>{text}</li><li data-main>{text}</li></ul>")
+            parts.append(_list(random))
         elif kind < 0.94:
             parts.append(f"<blockquote data-main><p data-main>{text}</p></blockquote>")
         elif kind < 0.97:

@@ -26,6 +26,19 @@ def test_main_text_of_a_page(spark):
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
 
 
+def test_blocks_within_an_article_stay():
+    # A recipe made up for the test.
+    page = ("<body><nav><ul><li><a href=/>Home</a></li><li><a href=/b>News</a></li></ul></nav><article><h1>Bread</h1>"
+            "<p>A simple loaf that everybody can bake at home in one evening.</p>{}<p>Let it rest for an hour.</p></article>"
+            "<footer><p>All rights reserved.</p></footer></body>")
+    for inner, texts in [
+            ("<ul><li>Flour</li><li>Fresh yeast</li><li>Two cups of warm water</li></ul>", ["Flour", "Fresh yeast", "Two cups of warm water"]),
+            ("<ol><li>Flour<li>Salt</ol>", ["Flour", "Salt"]), ("<table><tr><td>Flour</td><td>500 g</td></tr></table>", ["Flour", "500 g"]),
+            ("<figure><img src=x><figcaption>A fresh loaf</figcaption></figure>", ["A fresh loaf"]),
+            ("<blockquote>Bread is life</blockquote>", ["Bread is life"]), ("<p>Stir.</p>" * 60, ["Stir."] * 60)]:
+        assert html_text.standard_model().text(page.format(inner)).split("\n")[2:-1] == texts
+
+
 def test_blocks_of_unseen_pages_are_told_apart():
     model, right, total = html_text.standard_model(), 0, 0
     for html in example_pages(300, seed=9):
