@@ -6,7 +6,7 @@ has one row per posting day with its gap_pct, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LAGS = (0, 1, 2, 3)
@@ -31,18 +31,24 @@ def share_correlation(shares: DataFrame, gaps: DataFrame, lags: tuple[int, ...]
     equal; where only the shares are, the correlation is NULL and the slope 0.
     """
     days = gaps.where("gap_pct IS NOT NULL").select(F.col("day").alias("_day"), F.col("gap_pct").alias("x"))
-    each = (shares.select("firm_id", "day", "share_pct", F.explode(F.array(*map(F.lit, lags))).alias("lag"))
+    share = F.when(reported(F.col("share_pct")), F.col("share_pct"))
+    # Scaled by a power of two, very small shares keep a variance above zero and no digit is lost.
+    largest = F.max(F.abs(share)).over(Window.partitionBy("firm_id"))
+    each = (shares.select("firm_id", "day", share.alias("_share"), F.coalesce(F.pow(F.lit(2.0), F.floor(F.log2(largest))), F.lit(1.0)).alias("_unit"))
+            .select("firm_id", "_unit", (F.col("_share") / F.col("_unit")).alias("_share"), "day", F.explode(F.array(*map(F.lit, lags))).alias("lag"))
             .withColumn("_day", F.date_sub("day", F.col("lag")))
             .join(F.broadcast(days), "_day", "left")
-            .withColumn("y", F.when(F.col("x").isNotNull() & reported(F.col("share_pct")), F.col("share_pct"))))
+            .withColumn("y", F.when(F.col("x").isNotNull(), F.col("_share"))))
     x = F.when(F.col("y").isNotNull(), F.col("x"))
+    # ``corr`` itself divides by zero where all values are equal.
     found = each.groupBy("firm_id", "lag").agg(
-        F.count("y").alias("n_days"), F.corr(x, "y").alias("_corr"), F.covar_pop(x, "y").alias("_cov"), F.var_pop(x).alias("_var"),
-        (F.min(x) < F.max(x)).alias("_gaps_vary"), (F.min("y") < F.max("y")).alias("_shares_vary"))
+        F.count("y").alias("n_days"), F.covar_pop(x, "y").alias("_cov"), F.var_pop(x).alias("_var"), F.var_pop("y").alias("_share_var"),
+        (F.min(x) < F.max(x)).alias("_gaps_vary"), (F.min("y") < F.max("y")).alias("_shares_vary"), F.first("_unit").alias("_unit"))
     known = (F.col("n_days") >= LEAST_DAYS) & F.col("_gaps_vary")
     return found.select(
-        "firm_id", "lag", "n_days", F.when(known & F.col("_shares_vary"), F.col("_corr")).alias("correlation"),
-        F.when(known, F.when(F.col("_shares_vary"), F.col("_cov") / F.col("_var")).otherwise(0.0)).alias("slope"))
+        "firm_id", "lag", "n_days",
+        F.when(known & F.col("_shares_vary"), F.col("_cov") / F.sqrt(F.col("_var") * F.col("_share_var"))).alias("correlation"),
+        F.when(known, F.when(F.col("_shares_vary"), F.col("_cov") / F.col("_var") * F.col("_unit")).otherwise(0.0)).alias("slope"))
 
 
 def _forecast(history: DataFrame, targets: DataFrame, gaps: DataFrame) -> DataFrame:

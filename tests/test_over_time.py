@@ -124,3 +124,16 @@ def test_forecasts_without_any_share(spark):
     gaps = spark.createDataFrame([], "day date, gap_pct double")
     assert [r.predicted_pct for r in market.predict_shares(shares, gaps).collect()] == [None]
     assert market.predict_shares(shares.limit(0), gaps).count() == 0
+
+
+def test_share_correlation_of_equal_and_of_tiny_shares(spark):
+    days = [dt.date(2026, 3, d) for d in range(1, 6)]
+    gaps = spark.createDataFrame(list(zip(days, [1.0, 4.0, 2.0, 8.0, 5.0])), "day date, gap_pct double")
+    moving = [3.0, 5.0, 4.0, 9.0, 5.0]
+    firms = {1: [2.5] * 5, 2: moving, 3: [v * 1e-200 for v in moving], 4: [0.0] * 5}
+    shares = spark.createDataFrame([(f, *r) for f, v in firms.items() for r in zip(days, v)], "firm_id bigint, day date, share_pct double")
+    found = {r.firm_id: r for r in market.share_correlation(shares, gaps, lags=(0,)).collect()}
+    assert [(found[f].correlation, found[f].slope) for f in (1, 4)] == [(None, 0.0)] * 2
+    want, slope = np.corrcoef([1, 4, 2, 8, 5], moving)[0, 1], np.polyfit([1, 4, 2, 8, 5], moving, 1)[0]
+    assert math.isclose(found[2].correlation, want) and math.isclose(found[2].slope, slope)
+    assert math.isclose(found[3].correlation, want) and math.isclose(found[3].slope, slope * 1e-200, rel_tol=1e-9)
