@@ -31,6 +31,8 @@ TWEET_SCHEMA = ("tweet_id BIGINT, user_id BIGINT, created_at TIMESTAMP, captured
 HOURS_AFTER_DAY_CLOSE = 24
 # Files are read however much older they are than the newest one; Spark's default skips them after a week.
 MAX_FILE_AGE = "36500d"
+# Text files are small and come in large numbers, so their batches are bounded by size: each batch has a fixed cost.
+BATCH_BYTES = 256 << 20
 
 
 def tweet_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,14 +43,14 @@ def tweet_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
             .parquet(folder))
 
 
-def capture_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def capture_file_stream(spark: SparkSession, folder: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Lines of capture text files as they appear in ``folder``: file_name, _split, line.
 
     Each new file is read once, with the line rules of ``scan_text_lines``;
     hidden files are skipped. ``capture_lines`` numbers the lines per batch.
     """
     raw = (spark.readStream.option("recursiveFileLookup", "true")
-           .option("maxFilesPerTrigger", files_per_batch)
+           .option("maxBytesPerTrigger", bytes_per_batch)
            .option("maxFileAge", MAX_FILE_AGE)
            .text(folder))
     return (raw.select(relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),

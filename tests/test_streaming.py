@@ -125,3 +125,15 @@ def test_retried_batch_is_read_once(spark, tmp_path):
     assert table.appended().count() == 2
     latest = VersionedTable(spark, str(tmp_path / "append")).latest().collect()
     assert [tuple(r) for r in latest] == [("d1", "positive", 2)]
+
+
+def test_many_small_capture_files_share_a_batch(spark, tmp_path):
+    watched, out = tmp_path / "watched", VersionedTable(spark, str(tmp_path / "lines"))
+    for part in range(2):
+        (watched / f"day{part}").mkdir(parents=True)
+        for i in range(30):
+            (watched / f"day{part}" / f"{i}.txt").write_text(f"first {i}\nsecond {part}\n")
+        streams.capture_lines(streams.capture_file_stream(spark, str(watched)), out, str(tmp_path / "checkpoint")).awaitTermination()
+    got = sorted(map(tuple, out.appended().collect()))
+    assert got == sorted((f"day{p}/{i}.txt", n, line) for p in range(2) for i in range(30) for n, line in ((1, f"first {i}"), (2, f"second {p}")))
+    assert len(list((tmp_path / "lines" / "data").iterdir())) == 2
