@@ -95,6 +95,19 @@ def test_lines_with_changed_words_are_found_as_by_brute_force(spark):
     assert len(want) > 100 and got <= want and len(got) >= 0.99 * len(want)
 
 
+def test_all_similar_lines_with_a_common_beginning_are_found(spark):
+    """400 lines share their first half, so that similar ones are far apart among them."""
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    lines = []
+    for _ in range(200):
+        one, two = ("".join(rng.choices(letters, k=8)) for _ in range(2))
+        lines += [f"common beginning {one} {two}", f"common beginning {one} {two[:-1]}{rng.choice('0123456789')}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    got = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == set(range(1, 400, 2))
+
+
 def test_edit_distances():
     def plain(a: str, b: str, free: bool) -> int:
         row = [0] * (len(b) + 1) if free else list(range(len(b) + 1))
