@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from moodlens.llm import decontaminate, fingerprints, line_dedup, ngram_join
 from moodlens.llm.edits import Pattern, edit_distance, edits_at_most
 
@@ -108,6 +109,14 @@ def test_all_similar_lines_with_a_common_beginning_are_found(spark):
     assert got == set(range(1, 400, 2))
 
 
+def test_corpus_keeps_one_of_all_similar_lines_in_a_crowd(spark):
+    rng = random.Random(5)
+    ends = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(100)]
+    rows = [(2 * i + second, f"common beginning {end[:8]} {end[8:-second or None]}{'7' * second}", 0) for i, end in enumerate(ends) for second in (0, 1)]
+    docs = corpus_pipeline.drop_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), "")
+    assert {r.doc_id for r in docs.collect() if r.text} == set(range(0, 200, 2))
+
+
 def test_edit_distances():
     def plain(a: str, b: str, free: bool) -> int:
         row = [0] * (len(b) + 1) if free else list(range(len(b) + 1))
