@@ -109,6 +109,18 @@ def test_all_similar_lines_with_a_common_beginning_are_found(spark):
     assert got == set(range(1, 400, 2))
 
 
+def test_similar_lines_of_one_long_word_are_found(spark):
+    """A changed letter gives the only long word of a line another hash, so the SimHashes of such lines are far apart."""
+    rng = random.Random(5)
+    lines = []
+    for _ in range(40):
+        word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=20))
+        lines += [f"so {word}", f"so {word[:-1]}{rng.choice('0123456789')}"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    got = {r.doc_id for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == set(range(1, 80, 2))
+
+
 def test_corpus_keeps_one_of_all_similar_lines_in_a_crowd(spark):
     rng = random.Random(5)
     ends = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(100)]
