@@ -65,7 +65,7 @@ def word_codes(texts: pa.Array) -> WordCodes:
         lists = pc.utf8_split_whitespace(texts)
     starts = lists.offsets.to_numpy().astype(np.int64)
     coded = lists.flatten().dictionary_encode()
-    return WordCodes(starts - starts[0], coded.indices.to_numpy(), coded.dictionary.to_pylist())
+    return WordCodes(starts - starts[0], coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist())
 
 
 def normalise(texts: pa.Array) -> pa.Array:
