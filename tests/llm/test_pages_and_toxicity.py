@@ -6,9 +6,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from moodlens.llm import html_text, toxicity, web_archive
+from moodlens.llm import html_text, toxicity, web_archive, words
 from moodlens.llm.page_examples import example_pages
 
 # A page made up for the test, with unclosed elements and an advert and comments inside the article.
@@ -111,3 +112,11 @@ def test_long_runs_of_single_letters_take_linear_time():
     runs = spelled_out(coded)
     assert time.time() - began < 20 and any("l o s e r" in letters for text, letters in runs if text == 0)
     assert max(len(letters) for _, letters in runs) < 200 and (2, "i d 1 o t") in runs and all(text != 1 for text, _ in runs)
+
+
+def test_tasks_return_freed_memory_when_they_end(monkeypatch):
+    returned = []
+    monkeypatch.setattr(words, "return_freed", lambda: returned.append(True))
+    parts = words.slices(iter([pa.RecordBatch.from_pydict({"text": ["one", "two"]})]), size=3)
+    assert [len(next(parts)), len(next(parts)), len(returned)] == [1, 1, 0]
+    assert not list(parts) and returned
