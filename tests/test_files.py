@@ -2,13 +2,14 @@
 
 import math
 import os
+import time
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from moodlens.operators.scoring import BayesModel, bayes_scores, lexicon_score
 from moodlens.sources.lexicon import load_lexicon, load_lexicon_files
-from moodlens.sources.sinks import read_lines, write_key_count_lines
+from moodlens.sources.sinks import materialize, read_lines, write_key_count_lines
 from moodlens.sources.text_lines import scan_text_lines
 from moodlens.sources.word_freq import load_word_freq, rejected_word_freq_lines, word_freq_from_text_lines
 
@@ -153,3 +154,20 @@ def test_published_counts_refuse_an_existing_folder(spark, tiny_dir, tmp_path):
     assert lines == sorted(f"{label}\t{n}" for label, n in counts.items())
     with pytest.raises(AnalysisException):
         jobs.sentiment_counts(spark, tiny_dir, out=out)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, tmp_path):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> int:
+        files = disk.getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size()) if "shuffle_" in files.apply(i).getName())
+
+    before = shuffled()
+    assert materialize(spark.range(500_000).repartition(3, "id"), f"{tmp_path}/table").count() == 500_000
+    # Files are removed in the background.
+    for _ in range(50):
+        if shuffled() < before + 100_000:
+            break
+        time.sleep(0.2)
+    assert shuffled() < before + 100_000
