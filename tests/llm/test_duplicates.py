@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from moodlens.llm import decontaminate, fingerprints, line_dedup, ngram_join
-from moodlens.llm.edits import Pattern, edit_distance, edits_at_most
+from moodlens.llm.edits import Pattern, edit_distance, edit_distances, edits_at_most
+from moodlens.session import shared_dir
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdefgh") for _ in range(RNG.randint(2, 8))) for _ in range(400)]
@@ -144,6 +146,23 @@ def test_edit_distances():
         assert edit_distance(a, b) == plain(a, b, False) and Pattern(a).best_within(b)[0] == plain(a, b, True)
 
 
+def test_distances_of_many_pairs_equal_those_of_single_ones():
+    rng = random.Random(2)
+    left = ["".join(rng.choices("abcé中\U0001f916 ", k=rng.randrange(size))) for size in (2, 64, 66, 200) for _ in range(100)]
+    right = [t[:9] + "q" + t[12:] if i % 2 else t[::-1] + "ab" for i, t in enumerate(left)]
+    assert edit_distances(left, right).tolist() == [edit_distance(a, b) for a, b in zip(left, right)]
+    assert edit_distances([], []).tolist() == []
+
+
+def test_texts_of_lines_that_share_nothing_do_not_stay_on_disk(spark):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, "".join(rng.choices("abcdefghijk lmnop", k=4000))) for i in range(300)], "doc_id bigint, text string")
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    line_dedup.repeated_lines(docs)
+    assert stored() - before < 300_000
+
+
 def test_leaks_within_the_edit_budget_are_found(spark):
     item = " ".join(words(40))
     edited = item[:50] + "q" + item[51:120] + item[121:]
