@@ -154,6 +154,22 @@ def test_distances_of_many_pairs_equal_those_of_single_ones():
     assert edit_distances([], []).tolist() == []
 
 
+def test_edit_distances_up_to_a_limit():
+    """Distances within the limit are exact, also of long texts that shift against each other; others exceed it."""
+    draw = random.Random(5)
+    left = ["".join(draw.choices("abcdefgh ", k=draw.randint(150, 700))) for _ in range(600)]
+    right = []
+    for text in left:
+        edits, at = draw.randint(0, len(text) // 5), draw.randint(0, len(text))
+        right.append(draw.choice([text[:at] + "x" * edits + text[at:], text[:at] + text[at + edits:],
+                                  text[edits:] + "y" * edits, "".join(draw.choices("abcdefgh ", k=len(text)))]))
+    most = [max(len(a), len(b)) // 10 for a, b in zip(left, right)]
+    true = [edit_distance(a, b) for a, b in zip(left, right)]
+    assert 100 < sum(t <= m for t, m in zip(true, most)) < 500
+    found = edit_distances(left, right, most).tolist()
+    assert [min(f, m + 1) for f, m in zip(found, most)] == [min(t, m + 1) for t, m in zip(true, most)]
+
+
 def test_texts_of_lines_that_share_nothing_do_not_stay_on_disk(spark):
     rng = random.Random(9)
     docs = spark.createDataFrame([(i, "".join(rng.choices("abcdefghijk lmnop", k=4000))) for i in range(300)], "doc_id bigint, text string")
