@@ -31,21 +31,28 @@ END_ID = 2
 MAX_VOCABULARY = 1 << 20
 
 # For every control byte, the byte lengths (1 to 4) of its four values.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def pack(values: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
     """Control bytes and data bytes of each document, ``counts`` giving its number of values."""
     values = values.astype("<u4")
-    lengths = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
+    most = int(values.max(initial=0))
+    width = 1 + (most > 0xFF) + (most > 0xFFFF) + (most > 0xFFFFFF)
+    # Whether each value needs its second, third and fourth byte.
+    taken = np.ones((len(values), width), bool)
+    for byte in range(1, width):
+        np.greater_equal(values, 1 << 8 * byte, out=taken[:, byte])
+    data = np.compress(taken.reshape(-1), values.view(np.uint8).reshape(-1, 4)[:, :width].reshape(-1))
+    extra = taken[:, 1:].sum(axis=1, dtype=np.uint8) if width > 2 else taken[:, -1].view(np.uint8) * np.uint8(width - 1)
     groups = -(-counts // 4)
     first = np.cumsum(groups) - groups
     slot = ranges(first * 4, counts)
     codes = np.zeros(int(groups.sum()) * 4, np.uint8)
-    codes[slot] = lengths - 1
-    control = np.bitwise_or.reduce(codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1).astype(np.uint8)
-    data_ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+    codes[slot] = extra
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    data_ends = ends + np.concatenate([[0], np.cumsum(extra, dtype=np.int64)])[ends]
     return ([control[a:a + n].tobytes() for a, n in zip(first, groups)],
             [data[a:b].tobytes() for a, b in zip(data_ends[:-1], data_ends[1:])])
 
@@ -55,10 +62,13 @@ def unpack(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.nd
     groups = -(-counts // 4)
     lengths = LENGTHS[np.frombuffer(b"".join(control), np.uint8)].reshape(-1)
     lengths = lengths[ranges((np.cumsum(groups) - groups) * 4, counts)]
-    taken = np.arange(4) < lengths[:, None]
-    out = np.zeros((len(lengths), 4), np.uint8)
-    out[taken] = np.frombuffer(b"".join(data), np.uint8)
-    return out.view("<u4").reshape(-1)
+    data = np.frombuffer(b"".join(data), np.uint8)
+    first = np.cumsum(lengths, dtype=np.int64) - lengths
+    out = data[first].astype("<u4")
+    for byte in range(1, int(lengths.max(initial=1))):
+        longer = np.flatnonzero(lengths > byte)
+        out[longer] |= data[first[longer] + byte].astype("<u4") << 8 * byte
+    return out
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np
     parts = [words[i:i + WORDS_PER_TEXT] for i in range(0, len(words), WORDS_PER_TEXT)]
     for part, coded in zip(parts, tokenizer.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
         ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
-        at = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded))
+        at = np.fromiter(map(itemgetter(0), coded.offsets), np.int64, len(coded))
         ids.append(np.array(coded.ids, np.int32))
         counts.append(np.bincount(np.searchsorted(ends, at, side="right"), minlength=len(part)))
     return np.concatenate(ids), np.concatenate(counts)

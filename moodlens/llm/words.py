@@ -85,9 +85,10 @@ class WordTable:
     """Arrays computed once per word and kept for later batches of the same Python worker.
 
     ``compute`` maps a list of new words to (values, lengths): the concatenated
-    arrays and the length of each. The table starts anew once it holds ``limit``
-    words, which bounds its memory and changes no result. A worker keeps one table at a
-    time: the first lookup in another one empties it.
+    arrays and the length of each. Once the table holds ``limit`` words, it keeps those that
+    came up most often, half of ``limit`` at most, and drops those that a single lookup had. This bounds
+    its memory and changes no result. A worker keeps one table at a time: the first lookup in
+    another one empties it.
     """
 
     in_use: WordTable | None = None
@@ -100,8 +101,22 @@ class WordTable:
         self.rows: dict[str, int] = {}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
+        self.lookups = np.zeros(0, np.int64)
         self.values: np.ndarray | None = None
 
+    def _keep_frequent(self) -> None:
+        words, at = list(self.rows), np.fromiter(self.rows.values(), np.int64, len(self.rows))
+        often = np.flatnonzero(self.lookups[at] > 1)
+        often = often[np.argsort(-self.lookups[at[often]], kind="stable")[:self.limit // 2]]
+        if not len(often):
+            self._clear()
+            return
+        at = at[often]
+        self.values = self.values[ranges(self.starts[at], self.lengths[at])]
+        self.lengths, self.lookups = self.lengths[at], self.lookups[at]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.rows = {words[i]: row for row, i in enumerate(often.tolist())}
+
     def lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(values, starts, lengths): the array of word i is ``values[starts[i]:starts[i] + lengths[i]]``."""
         if WordTable.in_use is not self:
@@ -110,8 +125,11 @@ class WordTable:
             WordTable.in_use = self
         new = [w for w in words if w not in self.rows]
         if len(self.rows) + len(new) > self.limit:
-            self._clear()
-            new = words
+            self._keep_frequent()
+            new = [w for w in words if w not in self.rows]
+            if len(self.rows) + len(new) > self.limit:
+                self._clear()
+                new = words
         if new or self.values is None:
             values, lengths = self.compute(new)
             first = 0 if self.values is None else len(self.values)
@@ -119,6 +137,8 @@ class WordTable:
             self.rows.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
             self.starts = np.concatenate([self.starts, first + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
+            self.lookups = np.concatenate([self.lookups, np.zeros(len(lengths), np.int64)])
             self.values = values if self.values is None else np.concatenate([self.values, values])
         at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        self.lookups[at] += 1
         return self.values, self.starts[at], self.lengths[at]

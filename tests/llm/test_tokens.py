@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from moodlens.llm import pieces, prefix_counts, token_files
 from moodlens.llm.tokenizer import load, tokenizer_path
+from moodlens.llm.words import WordTable
 
 # Made up for the test: special strings, odd white space, scripts without spaces.
 TEXTS = ["", None, "a", "Don't they'RE 'tis x'", "ab<|endoftext|>cd !!<|startoftext|>x", "<|endof", "é İstanbul ΣΑΣ ²½x",
@@ -79,3 +80,23 @@ def test_piece_ids_equal_the_librarys_wherever_texts_are_cut(spark, chunk):
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
         assert (list(got[i].piece_ids), got[i].text) == (model.encode(text or ""), text or "")
+
+
+def test_word_table_keeps_frequent_words():
+    """A full table forgets words that came up once, not those that keep coming."""
+    computed = []
+
+    def lengths(words):
+        computed.extend(words)
+        return np.array([len(w) for w in words]), np.ones(len(words), np.int64)
+
+    table = WordTable(lengths, limit=10)
+    for i in range(20):
+        words = ["the", "of", *(f"{'x' * i}{j}" for j in range(4))]
+        values, starts, _ = table.lookup(words)
+        assert values[starts].tolist() == [len(w) for w in words]
+        assert len(table.rows) <= 10
+    assert computed.count("the") == computed.count("of") == 1
+    many = [f"word{i}" for i in range(30)]
+    values, starts, _ = table.lookup(many)
+    assert values[starts].tolist() == [len(w) for w in many]
